@@ -28,28 +28,33 @@ def duration_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_visits(read_table(spark, data_dir, "visits"))
 
 
-def parsed_visits_sql(table: str = "visits", with_out: bool = True) -> str:
-    """DuckDB text of the distinct, parsed visit table, for checking plans against SQL.
+def seconds_sql(c: str) -> str:
+    """DuckDB text: ``H:MM:SS``/``HH:MM:SS`` column → seconds since midnight, else null."""
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}:[0-5][0-9]:[0-5][0-9]') "
+            f"AND CAST(split_part({c}, ':', 1) AS INTEGER) <= 23 THEN "
+            f"CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + CAST(split_part({c}, ':', 2) AS INTEGER) * 60 "
+            f"+ CAST(split_part({c}, ':', 3) AS INTEGER) END")
 
-    Same rules as :func:`visitlens.operators.visits.parse_visits`: strict
-    ``M/d/yyyy``, ``M/d/yy`` (20yy) and ``yyyy-MM-dd`` dates, ``H:MM:SS`` times.
-    """
-    def secs(c: str) -> str:
-        return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}:[0-5][0-9]:[0-5][0-9]') "
-                f"AND CAST(split_part({c}, ':', 1) AS INTEGER) <= 23 THEN "
-                f"CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + CAST(split_part({c}, ':', 2) AS INTEGER) * 60 "
-                f"+ CAST(split_part({c}, ':', 3) AS INTEGER) END")
-    d = "check_in_date"
-    date = (f"CASE WHEN regexp_full_match({d}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+
+def date_sql(d: str) -> str:
+    """DuckDB text: strict ``M/d/yyyy``, ``M/d/yy`` (20yy) or ``yyyy-MM-dd`` → date, else null."""
+    return (f"CASE WHEN regexp_full_match({d}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
             f"THEN CAST(try_strptime({d}, '%m/%d/%Y') AS DATE) "
             f"WHEN regexp_full_match({d}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}') "
             f"THEN CAST(try_strptime(regexp_replace({d}, '/([0-9]{{2}})$', '/20\\1'), '%m/%d/%Y') AS DATE) "
             f"WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime({d}, '%Y-%m-%d') AS DATE) END")
-    out = secs("check_out_time") if with_out else "CAST(NULL AS INTEGER)"
+
+
+def parsed_visits_sql(table: str = "visits", with_out: bool = True) -> str:
+    """DuckDB text of the distinct, parsed visit table, for checking plans against SQL.
+
+    Same rules as :func:`visitlens.operators.visits.parse_visits`.
+    """
+    out = seconds_sql("check_out_time") if with_out else "CAST(NULL AS INTEGER)"
     return (f"(SELECT *, CAST(out_sec - in_sec AS DOUBLE) / 60.0 AS duration FROM ("
-            f"SELECT *, {date} AS in_date, {secs('check_in_time')} AS in_sec, {out} AS out_sec "
-            f"FROM (SELECT DISTINCT ON (visit_id) * FROM {table})))")
+            f"SELECT *, {date_sql('check_in_date')} AS in_date, {seconds_sql('check_in_time')} AS in_sec, "
+            f"{out} AS out_sec FROM (SELECT DISTINCT ON (visit_id) * FROM {table})))")
 
 
 PARSED_VISITS_SQL = parsed_visits_sql()

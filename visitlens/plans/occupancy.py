@@ -10,7 +10,7 @@ from visitlens.functions.calendar import weekday_abbrev
 from visitlens.operators.occupancy import occupancy_sweep, occupancy_timeline as timeline
 from visitlens.operators.runs import default_final_duration_run
 from visitlens.operators.visits import keep_recomputable, with_check_in
-from visitlens.plans.common import PARSED_VISITS_SQL, checked_in_visits, scoring_visits, visits
+from visitlens.plans.common import PARSED_VISITS_SQL, checked_in_visits, date_sql, scoring_visits, seconds_sql, visits
 from visitlens.sources.tables import read_table
 
 CHECKED_IN_SQL = f"(SELECT * FROM {PARSED_VISITS_SQL} WHERE in_date IS NOT NULL AND in_sec IS NOT NULL)"
@@ -82,3 +82,35 @@ SELECT strftime(in_date, '%a') AS weekday, CAST(floor(in_sec / 3600) AS INTEGER)
        CAST(MAX(occupancy) AS BIGINT) AS peak_occupancy
 FROM occ GROUP BY 1, 2
 """
+
+IMPUTED_OCCUPANCY_SQL = f"""
+WITH chosen AS (SELECT run_id FROM (SELECT DISTINCT ON (run_id) * FROM model_runs)
+                WHERE target = 'Duration_In_Min' AND run_kind = 'final' AND status = 'ok'
+                  AND run_id IN (SELECT run_id FROM run_predictions)
+                ORDER BY created_at DESC, run_id DESC LIMIT 1),
+p AS (SELECT DISTINCT ON (visit_id) visit_id, CASE WHEN isnan(prediction) THEN NULL ELSE prediction END AS p
+      FROM run_predictions WHERE run_id = (SELECT run_id FROM chosen)),
+s AS (SELECT DISTINCT ON (visit_id) visit_id, check_in_date, check_in_time FROM visits_to_score),
+v0 AS (SELECT s.visit_id, {date_sql('check_in_date')} AS in_date, {seconds_sql('check_in_time')} AS in_sec,
+              p.p FROM s LEFT JOIN p USING (visit_id)),
+v AS (SELECT visit_id, in_date, in_sec,
+             CASE WHEN p IS NULL THEN NULL ELSE in_sec + round_even(p, 0) * 60 END AS out_sec
+      FROM v0 WHERE in_date IS NOT NULL AND in_sec IS NOT NULL),
+e AS (SELECT visit_id, in_date, in_sec, CASE WHEN out_sec < in_sec THEN in_sec ELSE out_sec END AS eff_out FROM v)
+SELECT a.visit_id, CAST(COUNT(*) - COUNT(*) FILTER (WHERE b.eff_out IS NOT NULL AND b.eff_out <= a.in_sec) AS BIGINT)
+         AS occupancy,
+       CAST(COUNT(*) AS BIGINT) AS arrivals,
+       CAST(COUNT(*) FILTER (WHERE b.eff_out IS NOT NULL AND b.eff_out <= a.in_sec) AS BIGINT) AS departures
+FROM e a JOIN e b ON a.in_date = b.in_date
+ AND (b.in_sec < a.in_sec OR (b.in_sec = a.in_sec AND b.visit_id <= a.visit_id))
+GROUP BY a.visit_id
+"""
+
+OCCUPANCY_TIMELINE_SQL = f"""
+WITH v AS (SELECT visit_id, in_date, in_sec, out_sec FROM {PARSED_VISITS_SQL}
+           WHERE in_date IS NOT NULL AND duration IS NOT NULL AND duration >= 0),
+m AS (SELECT in_date, unnest(range(CAST(ceil(in_sec / 60.0) AS BIGINT), CAST(ceil(out_sec / 60.0) AS BIGINT))) AS minute
+      FROM v)
+SELECT in_date AS check_in_date, CAST(minute AS INTEGER) AS minute, CAST(COUNT(*) AS BIGINT) AS present
+FROM m WHERE minute >= 0 AND minute < 1440 GROUP BY 1, 2
+"""
