@@ -32,6 +32,10 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ma.MaskedArray):
+        return tuple(None if m else _norm(x) for x, m in zip(v.data.tolist(), np.ma.getmaskarray(v).tolist()))
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in (v.tolist() if isinstance(v, np.ndarray) else v))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, (np.floating,)):
@@ -58,6 +62,17 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
 
 
+def _close(a, b, rel, abs_tol) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b)
+                and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)))
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    return str(a) == str(b)
+
+
 def assert_same(spark_df, sql_df: pd.DataFrame, key: list[str], rel: float = 1e-6, abs_tol: float = 1e-6):
     """Equal row sets, matched by ``key``; floats within tolerance, nulls equal."""
     got = spark_df.toPandas()
@@ -72,16 +87,6 @@ def assert_same(spark_df, sql_df: pd.DataFrame, key: list[str], rel: float = 1e-
     bad = []
     for k, er in e.items():
         gr = g[k]
-        for a, b in zip(gr, er):
-            if a is None or b is None:
-                if not (a is None and b is None):
-                    bad.append((k, gr, er))
-                    break
-            elif isinstance(a, float) or isinstance(b, float):
-                if not math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol):
-                    bad.append((k, gr, er))
-                    break
-            elif str(a) != str(b):
-                bad.append((k, gr, er))
-                break
+        if not all(_close(a, b, rel, abs_tol) for a, b in zip(gr, er)):
+            bad.append((k, gr, er))
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
