@@ -14,6 +14,7 @@ saved and loaded with the usual ``ml`` writers, alone or inside a
 from __future__ import annotations
 
 import json
+import math
 import re
 
 from pyspark import keyword_only
@@ -90,37 +91,73 @@ class VisitRecipe(Estimator, _RecipeParams, DefaultParamsReadable, DefaultParams
     def _fit(self, df: DataFrame) -> "VisitRecipeModel":
         nums = self.getOrDefault(self.numericCols)
         cats = self.getOrDefault(self.categoricalCols)
-        means = df.agg(*[F.avg(_num(c)).alias(c) for c in nums]).first().asDict() if nums else {}
-        levels: dict[str, list[str]] = {c: [] for c in cats}
-        if cats:
-            pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
-                                                  for c in cats])).alias("p"))\
-                .select("p.k", "p.v").filter(F.col("v").isNotNull()).distinct()
-            for r in pairs.collect():
-                levels[r["k"]].append(r["v"])
-        state = {"means": {c: (means.get(c) if means.get(c) is not None else 0.0) for c in nums},
-                 "levels": {c: sorted(v) for c, v in levels.items()}, "scale": {}, "columns": []}
-        derived = _derived(state, nums, cats)
-        if derived:
-            stats = df.select(*[e.alias(n) for n, e in derived]).agg(
-                *[F.avg(n).alias(f"m_{n}") for n, _ in derived],
-                *[F.stddev_samp(n).alias(f"s_{n}") for n, _ in derived],
-                *[(F.min(n) == F.max(n)).alias(f"z_{n}") for n, _ in derived]).first().asDict()
-            keep = [n for n, _ in derived if not stats[f"z_{n}"]]
-            state["columns"] = keep
-            state["scale"] = {n: [stats[f"m_{n}"], stats[f"s_{n}"]] for n in keep}
-        model = VisitRecipeModel(state=json.dumps(state))
-        return self._copyValues(model)
-
-
-def _derived(state: dict, nums: list[str], cats: list[str]) -> list[tuple[str, Column]]:
-    cols = [(c, impute_expr(c, state["means"][c])) for c in nums]
+        return self._copyValues(VisitRecipeModel(state=json.dumps(fit_state(df, nums, cats))))
+
+
+def fit_state(df: DataFrame, nums: list[str], cats: list[str]) -> dict:
+    """Every learned statistic from two aggregates over the training rows.
+
+    Imputing with the mean leaves the mean unchanged and adds zero squared
+    deviations, so the imputed column's sample variance is the observed one
+    scaled by (n_obs − 1)/(n − 1).  An indicator with level share p has mean p
+    and sample variance n·p(1 − p)/(n − 1).  Hence one moment aggregate over the
+    numeric columns and one count per (column, level) give all of impute,
+    levels, constant-column detection and standardisation.
+    """
+    n_all = F.count(F.lit(1)).alias("_n")
+    moments = [n_all]
+    for c in nums:
+        moments += [F.count(_num(c)).alias(f"k_{c}"), F.avg(_num(c)).alias(f"m_{c}"),
+                    F.var_samp(_num(c)).alias(f"v_{c}"), F.min(_num(c)).alias(f"lo_{c}"),
+                    F.max(_num(c)).alias(f"hi_{c}")]
+    mom = df.agg(*moments).first().asDict()
+    n = mom["_n"]
+    counts: dict[str, dict[str, int]] = {c: {} for c in cats}
+    if cats:
+        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
+                                              for c in cats])).alias("p"))\
+            .select("p.k", "p.v").filter(F.col("v").isNotNull()).groupBy("k", "v").count()
+        for r in pairs.collect():
+            counts[r["k"]][r["v"]] = r["count"]
+    state = {"means": {}, "levels": {c: sorted(v) for c, v in counts.items()}, "scale": {}, "columns": []}
+    for c in nums:
+        k, m, v = mom[f"k_{c}"], mom[f"m_{c}"], mom[f"v_{c}"]
+        state["means"][c] = m if m is not None else 0.0
+        constant = k == 0 or mom[f"lo_{c}"] == mom[f"hi_{c}"] or n < 2
+        if not constant:
+            state["columns"].append(c)
+            state["scale"][c] = [m, math.sqrt((v or 0.0) * (k - 1) / (n - 1))]
     for c in cats:
-        lv = state["levels"][c]
-        marked = novel_expr(c, lv)
-        cols += [(n, F.coalesce((marked == F.lit(level)).cast("double"), F.lit(0.0)))
-                 for (n, _), level in zip(dummy_exprs(c, lv), sorted(lv)[1:])]
-    return cols
+        names = indicator_names(c, list(counts[c]))
+        for level in sorted(counts[c])[1:]:
+            p = counts[c][level] / n
+            if 0.0 < p < 1.0 and n > 1:
+                state["columns"].append(names[level])
+                state["scale"][names[level]] = [p, math.sqrt(n * p * (1 - p) / (n - 1))]
+    return state
+
+
+def _sql_str(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _num_sql(c: str) -> str:
+    return f"CASE WHEN isnan(CAST(`{c}` AS DOUBLE)) THEN NULL ELSE CAST(`{c}` AS DOUBLE) END"
+
+
+def derived_sql(state: dict, nums: list[str], cats: list[str]) -> dict[str, str]:
+    """SQL text of every derived column: imputed numerics and indicators of marked levels."""
+    out = {c: f"coalesce({_num_sql(c)}, CAST({float(state['means'][c])!r} AS DOUBLE))" for c in nums}
+    for c in cats:
+        levels = state["levels"][c]
+        names = indicator_names(c, levels)
+        seen = ", ".join(_sql_str(lv) for lv in levels)
+        for level in sorted(levels)[1:]:
+            hit = f"`{c}` = {_sql_str(level)}"
+            if level == NEW_LEVEL:
+                hit = f"({hit} OR (`{c}` IS NOT NULL AND `{c}` NOT IN ({seen})))"
+            out[names[level]] = f"CASE WHEN {hit} THEN 1.0D ELSE 0.0D END"
+    return out
 
 
 class VisitRecipeModel(Model, _RecipeParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -136,20 +173,18 @@ class VisitRecipeModel(Model, _RecipeParams, DefaultParamsReadable, DefaultParam
         return json.loads(self.getOrDefault(self.state))
 
     def derived_columns(self, df: DataFrame) -> DataFrame:
-        """The prepared predictor columns (no vector), in training order."""
+        """The prepared predictor columns (no vector), in training order, as one ``selectExpr``."""
         st = self.learned()
-        nums = self.getOrDefault(self.numericCols)
-        cats = self.getOrDefault(self.categoricalCols)
-        exprs = dict(_derived(st, nums, cats))
+        exprs = derived_sql(st, self.getOrDefault(self.numericCols), self.getOrDefault(self.categoricalCols))
         out = []
         for n in st["columns"]:
             e = exprs[n]
             if self.getOrDefault(self.scale):
                 m, s = st["scale"][n]
-                e = (e - F.lit(m)) / F.lit(s) if s else e - F.lit(m)
-            out.append(e.alias(n))
-        passthrough = [c for c in df.columns if c not in st["columns"]]
-        return df.select(*passthrough, *out)
+                e = f"(({e}) - {float(m)!r}D) / {float(s)!r}D" if s else f"(({e}) - {float(m)!r}D)"
+            out.append(f"{e} AS `{n}`")
+        passthrough = [f"`{c}`" for c in df.columns if c not in st["columns"]]
+        return df.selectExpr(*passthrough, *out)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         st = self.learned()
