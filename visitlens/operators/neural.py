@@ -13,6 +13,9 @@ Networks (x: prepared predictors; the label is standardised inside the model):
 * ``gated``: Linear → activation → ``layers`` gated blocks ``σ(W_z h)·g(W_h h)``
   with ``g(v) = v + 0.5`` for v ≥ 0 and ``σ(v)`` otherwise (a minimal GRU cell
   on a one-step sequence), then Linear → 1.
+* ``sequence``: a minimal GRU over ``steps`` time steps,
+  ``h_t = (1 − z_t)·h_(t−1) + z_t·g(W_h x_t)`` with ``z_t = σ(W_z x_t)``, inputs
+  clamped to ±1e6, predicting from the last state.
 * ``encoder``: a single projected token scaled by √d, ``layers`` post-norm
   encoder blocks (self-attention over one token reduces to its value and output
   projections; then a feed-forward layer), each with a residual and layer
@@ -91,6 +94,7 @@ class Spec:
     layers: int = 2
     activation: str = "relu"
     dropout: float = 0.0
+    steps: int = 1
     shapes: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -105,6 +109,10 @@ class Spec:
             for i in range(self.layers):
                 s[f"Wz{i}"], s[f"bz{i}"], s[f"Wh{i}"], s[f"bh{i}"] = (w, w), (w,), (w, w), (w,)
             d = w
+        elif self.kind == "sequence":
+            w = self.hidden[0]
+            s["Wz"], s["bz"], s["Wh"], s["bh"] = (d, w), (w,), (d, w), (w,)
+            d = w
         elif self.kind == "encoder":
             w = self.hidden[0]
             s["Win"], s["bin"] = (d, w), (w,)
@@ -163,6 +171,16 @@ def forward(spec: Spec, p: dict, X: np.ndarray, rng=None):
                 out = out * mask
             cache.append((h, z, mask))
             h = out
+    elif spec.kind == "sequence":
+        xs = np.clip(X, -1e6, 1e6).reshape(len(X), spec.steps, spec.inputs)
+        h = np.zeros((len(X), spec.hidden[0]))
+        for t in range(spec.steps):
+            u = xs[:, t] @ p["Wz"] + p["bz"]
+            v = xs[:, t] @ p["Wh"] + p["bh"]
+            gate = _sigmoid(u)
+            cand = np.where(v >= 0, v + 0.5, _sigmoid(v))
+            cache.append((xs[:, t], h, v, gate, cand))
+            h = (1 - gate) * h + gate * cand
     elif spec.kind == "gated":
         z = X @ p["Win"] + p["bin"]
         h = _act(a, z)
@@ -206,6 +224,18 @@ def backward(spec: Spec, p: dict, cache, dout: np.ndarray) -> dict:
             dz = dh * _act_grad(a, z)
             g[f"W{i}"], g[f"b{i}"] = hin.T @ dz, dz.sum(0)
             dh = dz @ p[f"W{i}"].T
+    elif spec.kind == "sequence":
+        for k in ("Wz", "bz", "Wh", "bh"):
+            g[k] = np.zeros_like(p[k])
+        for xt, hprev, v, gate, cand in reversed(layers):
+            du = dh * (cand - hprev) * gate * (1 - gate)
+            sv = _sigmoid(v)
+            dv = dh * gate * np.where(v >= 0, 1.0, sv * (1 - sv))
+            g["Wz"] += xt.T @ du
+            g["bz"] += du.sum(0)
+            g["Wh"] += xt.T @ dv
+            g["bh"] += dv.sum(0)
+            dh = dh * (1 - gate)
     elif spec.kind == "gated":
         for i in reversed(range(spec.layers)):
             hin, u, v, gate, cand = layers[i + 1]
@@ -247,9 +277,16 @@ class TrainConfig:
     batch: int = 256
     decay: float = 1e-4
     seed: int = 3
+    clip: float | None = None
+
+
+def xy_reader(batches):
+    """Default row reader: columns ``x`` (array) and ``y``."""
+    return batches_xy(batches, "x", "y")
 
 
-def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, state: np.ndarray, y_mean: float, y_sd: float):
+def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, state: np.ndarray, y_mean: float, y_sd: float,
+                 reader=xy_reader):
     """Partition function: Adam over the partition's rows from the broadcast state.
 
     Returns [n·params, n·m, n·v, n·steps, sse (original units), n].
@@ -265,7 +302,7 @@ def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, state: np.ndarray, y_
         v = state[2 * size:3 * size].copy()
         step = float(state[3 * size])
         sse = n = 0.0
-        for X, y in batches_xy(batches, "x", "y"):
+        for X, y in reader(batches):
             ys = (y - y_mean) / y_sd
             order = rng.permutation(len(ys))
             for s in range(0, len(order), cfg.batch):
@@ -276,6 +313,10 @@ def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, state: np.ndarray, y_
                 sse += float(((err * y_sd) ** 2).sum())
                 grads = spec.flatten(backward(spec, p, cache, 2.0 * err / len(idx)))
                 grads += cfg.decay * w
+                if cfg.clip is not None:
+                    norm = float(np.sqrt(grads @ grads))
+                    if norm > cfg.clip:
+                        grads *= cfg.clip / norm
                 step += 1
                 m = BETA1 * m + (1 - BETA1) * grads
                 v = BETA2 * v + (1 - BETA2) * grads ** 2
@@ -290,12 +331,13 @@ def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, state: np.ndarray, y_
     return fold
 
 
-def evaluate(spec: Spec, weights: np.ndarray, df: DataFrame, y_mean: float, y_sd: float) -> dict:
+def evaluate(spec: Spec, weights: np.ndarray, df: DataFrame, y_mean: float, y_sd: float,
+             reader=xy_reader) -> dict:
     """Forward-only pass over ``df`` (columns x, y): rmse and R² in original units."""
     def fold(batches):
         p = spec.unflatten(weights)
         acc = np.zeros(4)
-        for X, y in batches_xy(batches, "x", "y"):
+        for X, y in reader(batches):
             pred = forward(spec, p, X)[0] * y_sd + y_mean
             acc += [((pred - y) ** 2).sum(), y.sum(), (y ** 2).sum(), len(y)]
         return acc
@@ -307,13 +349,18 @@ def evaluate(spec: Spec, weights: np.ndarray, df: DataFrame, y_mean: float, y_sd
 
 
 def train(spec: Spec, cfg: TrainConfig, train_df: DataFrame, valid_df: DataFrame | None = None,
-          on_epoch=None) -> tuple[np.ndarray, float, float, list[dict]]:
+          on_epoch=None, reader=xy_reader, valid_reader=None,
+          label_stats: tuple[float, float] | None = None) -> tuple[np.ndarray, float, float, list[dict]]:
     """Fit on ``train_df`` (x array, y double); returns weights, label mean and sd, and the epoch history.
 
-    ``on_epoch(epoch, record)`` may return True to stop early (used by pruned search).
+    ``on_epoch(epoch, record)`` may return True to stop early (used by pruned search).  ``reader``
+    turns a partition's batches into (X, y) blocks, for inputs that are not one row per sample;
+    ``label_stats`` then gives the label's mean and standard deviation.
     """
-    mom = train_df.agg(F.avg("y").alias("m"), F.stddev_pop("y").alias("s")).first()
-    y_mean, y_sd = float(mom["m"]), float(mom["s"] or 1.0) or 1.0
+    if label_stats is None:
+        mom = train_df.agg(F.avg("y").alias("m"), F.stddev_pop("y").alias("s")).first()
+        label_stats = (float(mom["m"]), float(mom["s"] or 1.0))
+    y_mean, y_sd = label_stats[0], label_stats[1] or 1.0
     size = spec.size
     state = np.concatenate([spec.init(cfg.seed), np.zeros(2 * size), [0.0]])
     history = []
@@ -321,14 +368,15 @@ def train(spec: Spec, cfg: TrainConfig, train_df: DataFrame, valid_df: DataFrame
     for epoch in range(1, cfg.epochs + 1):
         shared = sc.broadcast(state)
         try:
-            tot = sum_partials(train_df, _local_epoch(spec, cfg, epoch, shared.value, y_mean, y_sd), 3 * size + 3)
+            tot = sum_partials(train_df, _local_epoch(spec, cfg, epoch, shared.value, y_mean, y_sd, reader),
+                               3 * size + 3)
         finally:
             shared.unpersist()
         n = tot[-1]
         state = np.concatenate([tot[:3 * size] / n, [tot[3 * size] / n]])
         record = {"epoch": epoch, "train_rmse": math.sqrt(tot[-2] / n)}
         if valid_df is not None:
-            ev = evaluate(spec, state[:size], valid_df, y_mean, y_sd)
+            ev = evaluate(spec, state[:size], valid_df, y_mean, y_sd, valid_reader or reader)
             record.update(valid_rmse=ev["rmse"], valid_rsq=ev["rsq"])
         history.append(record)
         if on_epoch is not None and on_epoch(epoch, record):

@@ -11,6 +11,7 @@ from the checkpoint, not from the raw export.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,3 +95,68 @@ def gated_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoder_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-token encoder regression of visit duration, scored on the holdout."""
     return holdout_predictions(spark, data_dir, "encoder")
+
+
+# ---------------------------------------------------------------- windows in time order
+
+SEQUENCE_FEATURES = ["check_in_hour", "check_in_minute", "course_code_by_thousands", "cumulative_gpa",
+                     "term_credit_hours"]
+SEQUENCE_PARAMS = {"hidden": [32], "epochs": 12, "learn_rate": 3e-3, "batch": 128, "decay": 1e-5, "clip": 1.0}
+
+
+def sequence_steps(spark: SparkSession, data_dir: str, length: int = 30, share: float = TRAIN_SHARE):
+    """The ordered step table (predictors imputed and scaled by training-position statistics),
+    the cut position, and the label's training mean and sd."""
+    from visitlens.operators import sequence as SQ
+    from visitlens.operators.recipe import _num
+    from visitlens.operators.series import series_positions
+    from visitlens.plans.common import checked_in_visits
+
+    ensure_checkpoint_dir(spark)
+    visits = checked_in_visits(spark, data_dir).withColumns({
+        "check_in_hour": F.floor(F.col("in_sec") / 3600).cast("double"),
+        "check_in_minute": F.floor((F.col("in_sec") % 3600) / 60).cast("double")})
+    pos = series_positions(visits).select("t", "visit_id", F.col("duration").alias("label"),
+                                          *[_num(c).alias(c) for c in SEQUENCE_FEATURES])
+    pos = pos.checkpoint(eager=True)
+    n = pos.count()
+    cut = int(n * share)
+    train_rows = pos.filter(F.col("t") <= cut)
+    stats = train_rows.agg(*[F.avg(c).alias(f"m_{c}") for c in SEQUENCE_FEATURES],
+                           *[F.stddev_samp(c).alias(f"s_{c}") for c in SEQUENCE_FEATURES]).first()
+    label = pos.filter((F.col("t") <= cut) & (F.col("t") >= length) & F.col("label").isNotNull())\
+        .agg(F.avg("label").alias("m"), F.stddev_pop("label").alias("s")).first()
+    prepared = pos.select("t", "visit_id", "label", *[
+        ((F.coalesce(F.col(c), F.lit(stats[f"m_{c}"] or 0.0)) - F.lit(stats[f"m_{c}"] or 0.0))
+         / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in SEQUENCE_FEATURES])
+    steps = SQ.blocked_steps(prepared, length).checkpoint(eager=True)
+    return steps, cut, (float(label["m"]), float(label["s"] or 1.0))
+
+
+def sequence_regression(spark: SparkSession, data_dir: str, length: int = 30, params: dict | None = None,
+                        seed: int = SEED) -> DataFrame:
+    """Predict each visit's duration from the window of ``length`` visits ending with it, in check-in order.
+
+    Windows ending in the first 75% of positions train a minimal GRU; every
+    later window with a label is predicted.  Returns end_visit_id, prediction.
+    """
+    from visitlens.operators import neural as NN
+    from visitlens.operators import sequence as SQ
+
+    cfg_params = dict(SEQUENCE_PARAMS, **(params or {}))
+    steps, cut, label_stats = sequence_steps(spark, data_dir, length)
+    spec = NN.Spec("sequence", len(SEQUENCE_FEATURES), list(cfg_params["hidden"]), steps=length)
+    cfg = NN.TrainConfig(cfg_params["epochs"], cfg_params["learn_rate"], cfg_params["batch"], cfg_params["decay"],
+                         seed, cfg_params["clip"])
+    reader = SQ.window_reader(SEQUENCE_FEATURES, "label", length, lambda end_t, y: end_t <= cut)
+    weights, y_mean, y_sd, _ = NN.train(spec, cfg, steps, reader=reader, label_stats=label_stats)
+    test_reader = SQ.window_reader(SEQUENCE_FEATURES, "label", length, lambda end_t, y: end_t > cut,
+                                   key="visit_id")
+
+    def predict(batches):
+        p = spec.unflatten(weights)
+        for X, _y, ids in test_reader(batches):
+            yield pd.DataFrame({"end_visit_id": ids.astype("int64"),
+                                "prediction": NN.forward(spec, p, X)[0] * y_sd + y_mean})
+
+    return steps.mapInPandas(predict, "end_visit_id long, prediction double")
