@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from visitlens.operators import models as MD
 from visitlens.operators.recipe import VisitRecipe
 from visitlens.plans.preprocess import MODEL_CATEGORICAL, MODEL_NUMERIC, split_visits
-from visitlens.session import ensure_checkpoint_dir
+from visitlens.session import checkpoint_table, ensure_checkpoint_dir
 
 SEED = 3
 TRAIN_SHARE = 0.75
@@ -39,9 +39,7 @@ DEFAULT_PARAMS = {
 
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED, share: float = TRAIN_SHARE) -> DataFrame:
     """Labelled visits with predictors, ``label`` (recomputed minutes) and ``split``, checkpointed."""
-    ensure_checkpoint_dir(spark)
-    df = split_visits(spark, data_dir, seed, share).withColumn("label", F.col("duration"))
-    return df.checkpoint(eager=True)
+    return checkpoint_table(split_visits(spark, data_dir, seed, share).withColumn("label", F.col("duration")))
 
 
 def recipe_stage() -> VisitRecipe:
@@ -112,13 +110,12 @@ def sequence_steps(spark: SparkSession, data_dir: str, length: int = 30, share:
     from visitlens.operators.series import series_positions
     from visitlens.plans.common import checked_in_visits
 
-    ensure_checkpoint_dir(spark)
     visits = checked_in_visits(spark, data_dir).withColumns({
         "check_in_hour": F.floor(F.col("in_sec") / 3600).cast("double"),
         "check_in_minute": F.floor((F.col("in_sec") % 3600) / 60).cast("double")})
     pos = series_positions(visits).select("t", "visit_id", F.col("duration").alias("label"),
                                           *[_num(c).alias(c) for c in SEQUENCE_FEATURES])
-    pos = pos.checkpoint(eager=True)
+    pos = checkpoint_table(pos)
     n = pos.count()
     cut = int(n * share)
     train_rows = pos.filter(F.col("t") <= cut)
@@ -129,7 +126,7 @@ def sequence_steps(spark: SparkSession, data_dir: str, length: int = 30, share:
     prepared = pos.select("t", "visit_id", "label", *[
         ((F.coalesce(F.col(c), F.lit(stats[f"m_{c}"] or 0.0)) - F.lit(stats[f"m_{c}"] or 0.0))
          / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in SEQUENCE_FEATURES])
-    steps = SQ.blocked_steps(prepared, length).checkpoint(eager=True)
+    steps = checkpoint_table(SQ.blocked_steps(prepared, length))
     return steps, cut, (float(label["m"]), float(label["s"] or 1.0))
 
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,3 +50,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="visitlens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def checkpoint_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    The plan is persisted first, so computing it for the checkpoint write and
+    for the count that triggers it happens once; the persisted copy is released
+    as soon as the checkpoint exists.  Use before a job passes over the same
+    derived table many times (model fitting, iterative algorithms): it cuts the
+    lineage, so a lost executor recomputes from the checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
