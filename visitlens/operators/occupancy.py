@@ -47,15 +47,19 @@ def occupancy_sweep(visits: DataFrame, day: str = "in_date", start: str = "in_se
     """
     parts = [day, *extra_keys]
     base = visits.select(*parts, key, F.col(start).cast("long").alias("_in"), F.col(end).cast("long").alias("_out"))
-    arrivals = base.select(*parts, key, F.col("_in").alias("_time"), F.col(key).alias("_tie"),
-                           F.lit(1).alias("_delta"))
-    late = base.filter(F.col("_out").isNotNull() & (F.col("_out") > F.col("_in")))\
-        .select(*parts, F.lit(None).cast("long").alias(key), F.col("_out").alias("_time"),
-                F.lit(None).cast("long").alias("_tie"), F.lit(-1).alias("_delta"))
-    early = base.filter(F.col("_out").isNotNull() & (F.col("_out") <= F.col("_in")))\
-        .select(*parts, F.lit(None).cast("long").alias(key), F.col("_in").alias("_time"),
-                F.col(key).alias("_tie"), F.lit(-1).alias("_delta"))
-    events = arrivals.unionByName(late).unionByName(early)
+    # All events of a visit come from one pass: an arrival, and a departure at the
+    # check-out (or just before the arrival when the check-out is not later).
+    arrival = F.struct(F.col(key).alias("_k"), F.col("_in").alias("_time"), F.col(key).alias("_tie"),
+                       F.lit(1).alias("_delta"))
+    leaves_later = F.col("_out") > F.col("_in")
+    departure = F.when(F.col("_out").isNotNull(), F.struct(
+        F.lit(None).cast("long").alias("_k"),
+        F.when(leaves_later, F.col("_out")).otherwise(F.col("_in")).alias("_time"),
+        F.when(leaves_later, F.lit(None).cast("long")).otherwise(F.col(key)).alias("_tie"),
+        F.lit(-1).alias("_delta")))
+    events = base.select(*parts, F.explode(F.array(arrival, departure)).alias("_e"))\
+        .filter(F.col("_e").isNotNull())\
+        .select(*parts, F.col("_e._k").alias(key), "_e._time", "_e._tie", "_e._delta")
     summed = blocked_running_sum(
         events, keys=parts, block=F.floor(F.col("_time") / F.lit(block_seconds)),
         order=[F.col("_time"), F.col("_tie").asc_nulls_first(), F.col("_delta")],
@@ -76,8 +80,9 @@ def occupancy_timeline(visits: DataFrame, day: str = "in_date", start: str = "in
     spans = visits.select(day, F.ceil(F.col(start) / F.lit(60.0)).cast("int").alias("_a"),
                           F.ceil(F.col(end) / F.lit(60.0)).cast("int").alias("_b"))\
         .filter(F.col("_b") > F.col("_a"))
-    deltas = spans.select(day, F.col("_a").alias("minute"), F.lit(1).alias("d"))\
-        .unionByName(spans.select(day, F.col("_b").alias("minute"), F.lit(-1).alias("d")))\
+    edges = F.array(F.struct(F.col("_a").alias("minute"), F.lit(1).alias("d")),
+                    F.struct(F.col("_b").alias("minute"), F.lit(-1).alias("d")))
+    deltas = spans.select(day, F.explode(edges).alias("_e")).select(day, "_e.minute", "_e.d")\
         .groupBy(day, "minute").agg(F.sum("d").alias("d"))
     w = Window.partitionBy(day).orderBy("minute")
     runs = deltas.select(day, "minute",
