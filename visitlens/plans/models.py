@@ -126,7 +126,10 @@ def sequence_steps(spark: SparkSession, data_dir: str, length: int = 30, share:
     prepared = pos.select("t", "visit_id", "label", *[
         ((F.coalesce(F.col(c), F.lit(stats[f"m_{c}"] or 0.0)) - F.lit(stats[f"m_{c}"] or 0.0))
          / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in SEQUENCE_FEATURES])
-    steps = checkpoint_table(SQ.blocked_steps(prepared, length))
+    # Blocks sized for about two per core, never shorter than fifty windows.
+    cores = spark.sparkContext.defaultParallelism
+    block_rows = max(50 * length, -(-n // (2 * cores)))
+    steps = checkpoint_table(SQ.blocked_steps(prepared, length, block_rows=block_rows))
     return steps, cut, (float(label["m"]), float(label["s"] or 1.0))
 
 
