@@ -115,3 +115,13 @@ def test_score_visits_writes_every_visit(spark, small_dir, tmp_path):
     assert len([p for p in os.listdir(os.path.join(out, "models"))]) == 1
     assert isinstance(PipelineModel.load(os.path.join(out, "models", os.listdir(os.path.join(out, "models"))[0])),
                       PipelineModel)
+
+
+def test_occupancy_target_is_the_sweep(spark, small_dir):
+    from visitlens.plans import occupancy as OC
+    lab = MO.labelled_split(spark, small_dir, target="occupancy").select("visit_id", "label", "split")
+    assert lab.filter("label < 0").count() == 0  # a zero-length visit alone counts 0
+    swept = OC.occupancy_at_checkin(spark, small_dir)
+    assert lab.count() <= swept.count()
+    preds = MO.holdout_predictions(spark, small_dir, "random_forest", {"trees": 10, "depth": 5}, target="occupancy")
+    assert preds.count() == lab.filter("split = 'test'").count()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators import models as MD
+from visitlens.operators.occupancy import occupancy_sweep
 from visitlens.operators.recipe import VisitRecipe
 from visitlens.plans.preprocess import MODEL_CATEGORICAL, MODEL_NUMERIC, split_visits
 from visitlens.session import checkpoint_table, ensure_checkpoint_dir
@@ -37,9 +38,26 @@ DEFAULT_PARAMS = {
 }
 
 
-def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED, share: float = TRAIN_SHARE) -> DataFrame:
-    """Labelled visits with predictors, ``label`` (recomputed minutes) and ``split``, checkpointed."""
-    return checkpoint_table(split_visits(spark, data_dir, seed, share).withColumn("label", F.col("duration")))
+TARGETS = ("duration", "occupancy")
+
+
+def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED, share: float = TRAIN_SHARE,
+                   target: str = "duration") -> DataFrame:
+    """Labelled visits with predictors, ``label`` and ``split``, checkpointed.
+
+    ``target='duration'``: recomputed minutes.  ``target='occupancy'``: people
+    present at the visit's check-in, swept over the labelled visits themselves
+    (null for a visit whose check-in does not parse, which is then left out).
+    Neither target is a predictor of the other.
+    """
+    df = split_visits(spark, data_dir, seed, share)
+    if target == "duration":
+        return checkpoint_table(df.withColumn("label", F.col("duration")))
+    if target != "occupancy":
+        raise ValueError(f"unknown target {target!r}; known: {TARGETS}")
+    checked = df.filter(F.col("in_date").isNotNull() & F.col("in_sec").isNotNull())
+    occ = occupancy_sweep(checked).select("visit_id", F.col("occupancy").cast("double").alias("label"))
+    return checkpoint_table(checked.join(occ, "visit_id"))
 
 
 def recipe_stage() -> VisitRecipe:
@@ -57,9 +75,9 @@ def fit_workflow(family: str, train: DataFrame, params: dict | None = None, seed
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, family: str, params: dict | None = None,
-                        seed: int = SEED) -> DataFrame:
+                        seed: int = SEED, target: str = "duration") -> DataFrame:
     """visit_id, prediction for every holdout visit, from a fit on the training visits."""
-    df = labelled_split(spark, data_dir, seed)
+    df = labelled_split(spark, data_dir, seed, target=target)
     model = fit_workflow(family, df.filter(F.col("split") == "train"), params, seed)
     out = model.transform(df.filter(F.col("split") == "test"))
     return out.select("visit_id", F.col("prediction").cast("double").alias("prediction"))
