@@ -125,3 +125,14 @@ def test_occupancy_target_is_the_sweep(spark, small_dir):
     assert lab.count() <= swept.count()
     preds = MO.holdout_predictions(spark, small_dir, "random_forest", {"trees": 10, "depth": 5}, target="occupancy")
     assert preds.count() == lab.filter("split = 'test'").count()
+
+
+def test_occupancy_regression_beats_mean(spark, mid_dir):
+    lab = MO.labelled_split(spark, mid_dir, target="occupancy")
+    mean = lab.filter("split = 'train'").agg(F.avg("label")).first()[0]
+    preds = MO.occupancy_regression(spark, mid_dir)
+    r = preds.join(lab.filter("split = 'test'").select("visit_id", "label"), "visit_id").agg(
+        F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2)).alias("base"),
+        F.min("predicted_count").alias("lo")).first()
+    assert r["rmse"] <= 0.97 * r["base"] and r["lo"] >= 1

@@ -178,3 +178,15 @@ def sequence_regression(spark: SparkSession, data_dir: str, length: int = 30, pa
                                 "prediction": NN.forward(spec, p, X)[0] * y_sd + y_mean})
 
     return steps.mapInPandas(predict, "end_visit_id long, prediction double")
+
+
+def occupancy_regression(spark: SparkSession, data_dir: str, family: str = "boosted_trees",
+                         params: dict | None = None, seed: int = SEED) -> DataFrame:
+    """Occupancy at check-in predicted for every holdout visit, plus the whole-person count.
+
+    ``predicted_count`` rounds half to even and floors at one person, as
+    occupancy predictions are reported.
+    """
+    preds = holdout_predictions(spark, data_dir, family, params, seed, target="occupancy")
+    return preds.select("visit_id", "prediction",
+                        F.greatest(F.lit(1.0), F.bround("prediction", 0)).cast("long").alias("predicted_count"))
