@@ -5,7 +5,7 @@ and ``label``.  Tree ensembles are MLlib's (their passes run on executors over
 a persisted, binned copy of the rows); MARS and the neural families are the
 Spark-trained estimators of :mod:`visitlens.operators.mars` and
 :mod:`visitlens.operators.neural`.  Grids are lists of parameter dicts; the
-reference-sized grids are kept as presets, and the queries use small default
+full-size grids are kept as presets, and the queries use small default
 grids so a run stays within minutes.
 """
 
@@ -85,7 +85,7 @@ def grid(**axes) -> list[dict]:
     return [dict(zip(names, combo)) for combo in itertools.product(*[axes[n] for n in names])]
 
 
-# Reference-sized search spaces for the duration target (tree counts, node sizes,
+# Full-size search spaces for the duration target (tree counts, node sizes,
 # features per split, depths, learning rates, MARS term counts).
 DURATION_PRESETS = {
     "mars": grid(num_terms=levels(7, 15, 9)),
