@@ -82,3 +82,18 @@ def test_ingest_quarantines_unparseable_rows(spark, tmp_path):
     assert sorted(quarantine["visit_id"]) == [2, 4, 5]
     rerun = IN.ingest_visit_exports(spark, str(data), out).count()
     assert rerun == 3
+
+
+def test_csv_export_round_trip(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from visitlens.sources.tables import read_csv_export, read_table
+    src = read_table(spark, small_dir, "visits")
+    path = str(tmp_path / "visits_csv")
+    src.write.option("header", True).option("nullValue", "NA").option("ignoreLeadingWhiteSpace", False)\
+        .option("ignoreTrailingWhiteSpace", False).csv(path)
+    back = read_csv_export(spark, path, VISITS_SCHEMA)
+    assert back.schema == src.schema
+    # An empty field reads as null, like NA; every other value comes back unchanged.
+    want = src.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+                        if f.dataType.simpleString() == "string" else F.col(f.name) for f in VISITS_SCHEMA.fields])
+    assert want.exceptAll(back).count() == 0 and back.exceptAll(want).count() == 0
