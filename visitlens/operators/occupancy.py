@@ -19,7 +19,7 @@ departure, out≤in  check-in     visit_id     −1
 
 A departure at or before a later arrival's time sorts before it; a zero-length
 visit leaves just before its own arrival, so it never counts itself.  The sweep
-is blocked by hour (see :mod:`visitlens.operators.sweep`), so a busy day is
+is blocked by minute (see :mod:`visitlens.operators.sweep`), so a busy day is
 spread over many tasks.
 """
 
@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 
 from visitlens.operators.sweep import blocked_running_sum
 
-BLOCK_SECONDS = 3600
+# Minute blocks: a task holds at most one minute of one day's events, and the
+# per-day offset window at most 1,440 rows.
+BLOCK_SECONDS = 60
 
 
 def occupancy_sweep(visits: DataFrame, day: str = "in_date", start: str = "in_sec", end: str = "out_sec",
