@@ -110,7 +110,7 @@ def test_score_visits_writes_every_visit(spark, small_dir, tmp_path):
     assert len(got) == ids and got["visit_id"].is_unique
     assert got["predicted_duration"].notna().all()
     assert np.allclose(got["predicted_duration"], got["predicted_duration"].round(4))
-    registry = spark.read.parquet(os.path.join(out, "run_registry", "snapshot-*"))
+    registry = spark.read.parquet(os.path.join(out, "run_registry", "snapshot-*"))  # the one published snapshot
     assert registry.count() == 1
     assert len([p for p in os.listdir(os.path.join(out, "models"))]) == 1
     assert isinstance(PipelineModel.load(os.path.join(out, "models", os.listdir(os.path.join(out, "models"))[0])),

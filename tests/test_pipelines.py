@@ -81,7 +81,8 @@ def test_tune_models_picks_one_winner(spark, small_dir, tmp_path):
     win = got[got["winner"]].iloc[0]
     assert win["cv_rmse"] == got["cv_rmse"].min() and win["rank"] == 1
     assert got["holdout_rmse"].notna().all()
-    assert PipelineModel.load(str(tmp_path / f"Duration_In_Min_{win['model_family']}"))
+    saved = [p for p in tmp_path.iterdir() if p.name.startswith(f"Duration_In_Min_{win['model_family']}-")]
+    assert len(saved) == 1 and PipelineModel.load(str(saved[0]))
 
 
 def test_final_model_round_trip(spark, small_dir, tmp_path):

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from visitlens.plans import ingest as IN
+from visitlens.sources import snapshots as SN
 from visitlens.sources.tables import VISITS_SCHEMA
 from visitlens.streaming import checkins as SC
 
@@ -78,7 +79,7 @@ def test_ingest_quarantines_unparseable_rows(spark, tmp_path):
     assert clean.loc[1, "student_id"] == "42"
     assert clean.loc[3, "check_in_sec"] == 7 * 3600 + 5 * 60 + 9
     assert clean.loc[6, "check_in_date"] == datetime.date(2019, 3, 3)
-    quarantine = spark.read.parquet(os.path.join(out, "visits_quarantine")).toPandas()
+    quarantine = SN.read_latest(spark, os.path.join(out, "visits_quarantine")).toPandas()
     assert sorted(quarantine["visit_id"]) == [2, 4, 5]
     rerun = IN.ingest_visit_exports(spark, str(data), out).count()
     assert rerun == 3
@@ -97,3 +98,15 @@ def test_csv_export_round_trip(spark, small_dir, tmp_path):
     want = src.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
                         if f.dataType.simpleString() == "string" else F.col(f.name) for f in VISITS_SCHEMA.fields])
     assert want.exceptAll(back).count() == 0 and back.exceptAll(want).count() == 0
+
+
+def test_snapshots_never_delete_and_readers_see_the_newest(spark, tmp_path):
+    root = str(tmp_path / "table")
+    first = SN.write_snapshot(spark, spark.range(3), root)
+    second = SN.write_snapshot(spark, spark.range(5), root)
+    assert SN.latest(spark, root) == second
+    assert SN.read_latest(spark, root).count() == 5
+    assert spark.read.parquet(first).count() == 3  # the earlier snapshot is still there
+    unpublished = SN.new_snapshot(root)
+    spark.range(7).write.parquet(unpublished)  # written but never published: readers ignore it
+    assert SN.read_latest(spark, root).count() == 5

@@ -7,8 +7,8 @@ de-duplication state, so a repeat never counts twice, in the same batch or a
 later one.  Counts per (check-in date, hour) are a streaming aggregate in
 ``complete`` mode: every trigger emits the whole (hours-sized) table, so a late
 row simply updates its own hour, whatever its arrival time.  ``foreachBatch``
-writes each emitted table to a folder named by its batch id and then points a
-marker file at it; a batch replayed after a failure rewrites the same folder.
+publishes each emitted table as a new snapshot (:mod:`visitlens.sources.snapshots`);
+a batch replayed after a failure publishes the same table again.
 The checkpoint keeps source offsets and state, so a restarted query resumes
 after the last committed batch without counting anything twice.
 
@@ -27,12 +27,10 @@ from pyspark.sql import functions as F
 
 from visitlens.operators.visits import parse_visits
 from visitlens.plans.common import PARSED_VISITS_SQL
-from visitlens.plans.runs import _default_location, _fs
+from visitlens.plans.runs import _default_location
+from visitlens.sources import snapshots as SN
 from visitlens.sources.tables import VISITS_SCHEMA
 
-_MARKER = "_LATEST"
-
-
 def _digest(text: str) -> str:
     """A short stable name for a path (the same in every process)."""
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
@@ -47,34 +45,6 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("checkins"))
 
 
-def _write_marker(spark: SparkSession, root: str, name: str) -> None:
-    fs, base, jvm = _fs(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_marker-{name}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    marker = jvm.org.apache.hadoop.fs.Path(base, _MARKER)
-    if fs.exists(marker):
-        fs.delete(marker, False)
-    fs.rename(tmp, marker)
-
-
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The table of the last committed batch, or None before the first one."""
-    fs, base, jvm = _fs(spark, root)
-    marker = jvm.org.apache.hadoop.fs.Path(base, _MARKER)
-    if not fs.exists(marker):
-        return None
-    stream = fs.open(marker)
-    try:
-        name = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
-    return spark.read.parquet(os.path.join(root, name))
-
-
 def run_hourly_checkins(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         pattern: str = "visits.parquet", files_per_trigger: int = 1) -> DataFrame:
     """Process every file of ``source_dir`` matching ``pattern`` not yet processed, then stop.
@@ -86,15 +56,13 @@ def run_hourly_checkins(spark: SparkSession, source_dir: str, out_dir: str, chec
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id:012d}"
-        batch.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, name))
-        _write_marker(spark, out_dir, name)
+        SN.write_snapshot(spark, batch.coalesce(1), out_dir, prefix=f"batch-{batch_id:012d}")
 
     query = (hourly_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
              .queryName(f"hourly_checkins_{_digest(out_dir)}").start())
     query.awaitTermination()
-    latest = read_latest(spark, out_dir)
+    latest = SN.read_latest(spark, out_dir)
     if latest is None:
         return spark.createDataFrame([], "check_in_date date, hour int, checkins bigint")
     return latest.select("check_in_date", "hour", F.col("checkins").cast("long"))
