@@ -94,7 +94,18 @@ def random_centres(points: DataFrame, k: int, seed: int, key: str = "point_id",
 
 def kmeanspp_centres(points: DataFrame, k: int, seed: int, key: str = "point_id",
                      dims: Sequence[str] = ("x", "y")) -> list[tuple]:
-    """k-means++ draws: list of (key, *coordinates), in draw order."""
+    """k-means++ draws: list of (key, *coordinates), in draw order.
+
+    The points are persisted for the k passes and released afterwards.
+    """
+    points = points.select(key, *dims).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _draw_centres(points, k, seed, key, dims)
+    finally:
+        points.unpersist()
+
+
+def _draw_centres(points: DataFrame, k: int, seed: int, key: str, dims: Sequence[str]) -> list[tuple]:
     first = points.select(F.struct(uniform01(seed, 0, key).alias("u"), F.col(key), *dims).alias("s"))\
         .agg(F.min("s").alias("s")).first()["s"]
     if first is None:

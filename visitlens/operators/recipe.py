@@ -94,7 +94,10 @@ class VisitRecipe(Estimator, _RecipeParams, DefaultParamsReadable, DefaultParams
         return self._copyValues(VisitRecipeModel(state=json.dumps(fit_state(df, nums, cats))))
 
 
-def fit_state(df: DataFrame, nums: list[str], cats: list[str]) -> dict:
+MAX_LEVELS = 1000
+
+
+def fit_state(df: DataFrame, nums: list[str], cats: list[str], max_levels: int = MAX_LEVELS) -> dict:
     """Every learned statistic from two aggregates over the training rows.
 
     Imputing with the mean leaves the mean unchanged and adds zero squared
@@ -110,10 +113,15 @@ def fit_state(df: DataFrame, nums: list[str], cats: list[str]) -> dict:
         moments += [F.count(_num(c)).alias(f"k_{c}"), F.avg(_num(c)).alias(f"m_{c}"),
                     F.var_samp(_num(c)).alias(f"v_{c}"), F.min(_num(c)).alias(f"lo_{c}"),
                     F.max(_num(c)).alias(f"hi_{c}")]
+    moments += [F.approx_count_distinct(c).alias(f"d_{c}") for c in cats]
     mom = df.agg(*moments).first().asDict()
     n = mom["_n"]
     counts: dict[str, dict[str, int]] = {c: {} for c in cats}
     if cats:
+        wide = [c for c in cats if mom[f"d_{c}"] > max_levels]
+        if wide:
+            raise ValueError(f"categorical columns with more than {max_levels} levels: {wide}; "
+                             "encode them another way or raise max_levels")
         pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
                                               for c in cats])).alias("p"))\
             .select("p.k", "p.v").filter(F.col("v").isNotNull()).groupBy("k", "v").count()
