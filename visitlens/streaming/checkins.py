@@ -31,6 +31,10 @@ from visitlens.plans.runs import _default_location
 from visitlens.sources import snapshots as SN
 from visitlens.sources.tables import VISITS_SCHEMA
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _digest(text: str) -> str:
     """A short stable name for a path (the same in every process)."""
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
@@ -58,10 +62,19 @@ def run_hourly_checkins(spark: SparkSession, source_dir: str, out_dir: str, chec
     def publish(batch: DataFrame, batch_id: int) -> None:
         SN.write_snapshot(spark, batch.coalesce(1), out_dir, prefix=f"batch-{batch_id:012d}")
 
-    query = (hourly_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .queryName(f"hourly_checkins_{_digest(out_dir)}").start())
-    query.awaitTermination()
+    # The de-duplication state holds every visit id seen: keep it in RocksDB on
+    # executor disk unless the session already chose a state store.
+    chosen = spark.conf.get(_STATE_STORE, None)
+    if chosen is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = (hourly_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                 .queryName(f"hourly_checkins_{_digest(out_dir)}").start())
+        query.awaitTermination()
+    finally:
+        if chosen is None:
+            spark.conf.unset(_STATE_STORE)
     latest = SN.read_latest(spark, out_dir)
     if latest is None:
         return spark.createDataFrame([], "check_in_date date, hour int, checkins bigint")
