@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.operators.visits import clean_visits, labelled_visits, with_check_in
-from visitlens.sources.tables import read_table
+from visitlens.session import checkpoint_table
+from visitlens.sources.tables import read_table, table_path
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +64,34 @@ PARSED_VISITS_SQL = parsed_visits_sql()
 PARSED_SCORING_SQL = parsed_visits_sql("visits_to_score", with_out=False)
 LABELLED_VISITS_SQL = (f"(SELECT * FROM {PARSED_VISITS_SQL} "
                        f"WHERE duration IS NOT NULL AND duration >= 0)")
+
+
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def _file_key(spark: SparkSession, path: str) -> tuple:
+    """(path, length, modification time) of every file under ``path``: changes when the data do."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listFiles(hpath, True)
+    out = []
+    while found.hasNext():
+        st = found.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def shared_checkpoint(spark: SparkSession, data_dir: str, tables: tuple[str, ...], tag: tuple,
+                      build: Callable[[], DataFrame]) -> DataFrame:
+    """A derived table checkpointed once per session and reused by every query that needs it.
+
+    The key is the session, the files of ``tables`` under ``data_dir`` (paths,
+    sizes, modification times) and ``tag``; new or changed files give a new
+    checkpoint.  Use for tables that several queries pass over, such as the
+    labelled model split or the ordered duration series.
+    """
+    key = (spark.sparkContext.applicationId, tuple(_file_key(spark, table_path(data_dir, t)) for t in tables), tag)
+    if key not in _SHARED:
+        _SHARED[key] = checkpoint_table(build())
+    return _SHARED[key]

@@ -20,8 +20,8 @@ from visitlens.operators import models as MD
 from visitlens.operators.occupancy import occupancy_sweep
 from visitlens.operators.recipe import VisitRecipe
 from visitlens.plans.preprocess import MODEL_CATEGORICAL, MODEL_NUMERIC, split_visits
+from visitlens.plans.common import shared_checkpoint
 from visitlens.session import checkpoint_table
-from visitlens.sources.tables import table_path
 
 SEED = 3
 TRAIN_SHARE = 0.75
@@ -42,22 +42,6 @@ DEFAULT_PARAMS = {
 TARGETS = ("duration", "occupancy")
 
 
-_SPLITS: dict[tuple, DataFrame] = {}
-
-
-def _file_key(spark: SparkSession, path: str) -> tuple:
-    """(path, length, modification time) of every file under ``path``: changes when the data do."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.listFiles(hpath, True)
-    out = []
-    while found.hasNext():
-        st = found.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED, share: float = TRAIN_SHARE,
                    target: str = "duration") -> DataFrame:
     """Labelled visits with predictors, ``label`` and ``split``, checkpointed.
@@ -73,18 +57,16 @@ def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED, share:
     """
     if target not in TARGETS:
         raise ValueError(f"unknown target {target!r}; known: {TARGETS}")
-    key = (spark.sparkContext.applicationId, _file_key(spark, table_path(data_dir, "visits")),
-           int(seed), float(share), target)
-    if key not in _SPLITS:
+
+    def build() -> DataFrame:
         df = split_visits(spark, data_dir, seed, share)
         if target == "duration":
-            labelled = df.withColumn("label", F.col("duration"))
-        else:
-            checked = df.filter(F.col("in_date").isNotNull() & F.col("in_sec").isNotNull())
-            occ = occupancy_sweep(checked).select("visit_id", F.col("occupancy").cast("double").alias("label"))
-            labelled = checked.join(occ, "visit_id")
-        _SPLITS[key] = checkpoint_table(labelled)
-    return _SPLITS[key]
+            return df.withColumn("label", F.col("duration"))
+        checked = df.filter(F.col("in_date").isNotNull() & F.col("in_sec").isNotNull())
+        occ = occupancy_sweep(checked).select("visit_id", F.col("occupancy").cast("double").alias("label"))
+        return checked.join(occ, "visit_id")
+
+    return shared_checkpoint(spark, data_dir, ("visits",), ("labelled_split", int(seed), float(share), target), build)
 
 
 def recipe_stage() -> VisitRecipe:

@@ -16,15 +16,21 @@ from visitlens.operators import series as SR
 from visitlens.operators.features import normalise_student
 from visitlens.operators.recurrence import blocked_linear_scan
 from visitlens.operators.visits import keep_recomputable
-from visitlens.plans.common import PARSED_VISITS_SQL, checked_in_visits
+from visitlens.plans.common import PARSED_VISITS_SQL, checked_in_visits, shared_checkpoint
 
 MAX_LAG = 50
 
 
 def duration_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(t, visit_id, x): non-negative durations of checked-in visits in check-in order."""
-    kept = keep_recomputable(checked_in_visits(spark, data_dir))
-    return SR.series_positions(kept).select("t", "visit_id", F.col("duration").alias("x"))
+    """(t, visit_id, x): non-negative durations of checked-in visits in check-in order.
+
+    Checkpointed once per session and shared by the serial-dependence queries.
+    """
+    def build() -> DataFrame:
+        kept = keep_recomputable(checked_in_visits(spark, data_dir))
+        return SR.series_positions(kept).select("t", "visit_id", F.col("duration").alias("x"))
+
+    return shared_checkpoint(spark, data_dir, ("visits",), ("duration_series",), build)
 
 
 def series_index(spark: SparkSession, data_dir: str) -> DataFrame:
