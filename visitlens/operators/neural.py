@@ -285,10 +285,13 @@ def xy_reader(batches):
     return batches_xy(batches, "x", "y")
 
 
-def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, state: np.ndarray, y_mean: float, y_sd: float,
+def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, shared, y_mean: float, y_sd: float,
                  reader=xy_reader):
     """Partition function: Adam over the partition's rows from the broadcast state.
 
+    ``shared`` is the broadcast of [weights, Adam m, Adam v, step]; tasks read
+    it from the executor's copy, so it travels once per executor, not per task.
+
     Returns [n·params, n·m, n·v, n·steps, sse (original units), n].
     """
     size = spec.size
@@ -297,6 +300,7 @@ def _local_epoch(spec: Spec, cfg: TrainConfig, epoch: int, state: np.ndarray, y_
         from pyspark import TaskContext
         part = TaskContext.get().partitionId() if TaskContext.get() else 0
         rng = np.random.default_rng([cfg.seed, epoch, part])
+        state = shared.value
         w = state[:size].copy()
         m = state[size:2 * size].copy()
         v = state[2 * size:3 * size].copy()
@@ -368,7 +372,7 @@ def train(spec: Spec, cfg: TrainConfig, train_df: DataFrame, valid_df: DataFrame
     for epoch in range(1, cfg.epochs + 1):
         shared = sc.broadcast(state)
         try:
-            tot = sum_partials(train_df, _local_epoch(spec, cfg, epoch, shared.value, y_mean, y_sd, reader),
+            tot = sum_partials(train_df, _local_epoch(spec, cfg, epoch, shared, y_mean, y_sd, reader),
                                3 * size + 3)
         finally:
             shared.unpersist()
