@@ -159,7 +159,9 @@ def align_features(spark: SparkSession, data_dir: str, column: str = "course_typ
 
 def recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipe fitted on the training split, applied to the holdout: visit_id, features, label."""
-    df = split_visits(spark, data_dir).withColumn("label", F.col("duration"))
+    from visitlens.plans.models import labelled_split
+
+    df = labelled_split(spark, data_dir)
     model = RC.VisitRecipe(numericCols=MODEL_NUMERIC, categoricalCols=MODEL_CATEGORICAL)\
         .fit(df.filter(F.col("split") == "train"))
     out = model.transform(df.filter(F.col("split") == "test"))
