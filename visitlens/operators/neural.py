@@ -375,7 +375,7 @@ def train(spec: Spec, cfg: TrainConfig, train_df: DataFrame, valid_df: DataFrame
             tot = sum_partials(train_df, _local_epoch(spec, cfg, epoch, shared, y_mean, y_sd, reader),
                                3 * size + 3)
         finally:
-            shared.unpersist()
+            shared.destroy()
         n = tot[-1]
         state = np.concatenate([tot[:3 * size] / n, [tot[3 * size] / n]])
         record = {"epoch": epoch, "train_rmse": math.sqrt(tot[-2] / n)}
