@@ -32,20 +32,27 @@ def text_words(text: Column) -> Column:
     return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"), F.lit(0)))
 
 
+def distinct_words(texts: DataFrame, text: Column) -> DataFrame:
+    """(``code``, ``word``) for every distinct word of the texts."""
+    words = texts.select(F.explode(text_words(text)).alias("word"))
+    return words.groupBy(F.xxhash64("word").alias("code"), "word").agg(F.count("*").alias("n")).select("code", "word")
+
+
 def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Per distinct ``word``: ``n`` characters and ``edges``, the pieces found in it, best score first.
+    """Per distinct (``code``, ``word``): ``n`` characters and ``edges``, the pieces found in it, best score first.
 
-    Every single character has an edge; its id is null where the table lacks it.
+    Every single character has an edge; its id is null where the table lacks it.  The code, a hash,
+    goes first in the grouping because numbers sort faster than words with long common beginnings.
     """
     pieces = words.sparkSession.createDataFrame(pd.DataFrame(table.rows, columns=["id", "piece", "score"]),
                                                 "id int, piece string, score double")
     longest = max((len(piece) for _, piece, _ in table.rows), default=1)
-    starts = words.select("word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    starts = words.select("code", "word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("n"), F.col("start") + longest))).alias("end"))
     matched = (spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
                .join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1"))
     edge = F.struct((-F.col("score")).alias("cost"), "start", "end", "id")
-    return matched.groupBy("word").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    return matched.groupBy("code", "word").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
 
 
 def merged_spans(n: Column, edges: Column) -> Column:
@@ -151,8 +158,7 @@ def encode(docs: DataFrame, table: PieceTable, unigram: bool = False, text_col:
     text like any other.  A text that holds the blank mark itself is read as if it held a space.
     """
     text = F.replace(F.col(text_col).cast("string"), F.lit(SPACE), F.lit(" "))
-    words = docs.select(F.explode(text_words(text)).alias("word")).groupBy("word").agg(F.lit(1).alias("one")).select("word")
-    folder, bits = save_dictionary(encode_words(words, table, unigram))
+    folder, bits = save_dictionary(encode_words(distinct_words(docs, text), table, unigram))
     place = len(docs.columns)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
