@@ -36,12 +36,6 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes, before, owner
 
 
-def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A code per word pair whose leading 24 bits are those of the first word."""
-    rest = B.mix(first * np.uint64(0x9E3779B97F4A7C15) + second) >> np.uint64(24)
-    return first >> np.uint64(40) << np.uint64(40) | rest
-
-
 def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys, which = np.unique(keys, return_inverse=True)
     return keys, np.bincount(which, n, len(keys)).astype(np.int64)
@@ -55,17 +49,6 @@ def counted_pairs(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple
     return first[new], second[new], np.add.reduceat(n, new)
 
 
-def by_shard(kind: str, bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """One row of packed arrays for each shard that the ascending keys fall in."""
-    cuts = np.searchsorted(shards.shard_of(keys, bits), np.arange(2**bits + 1))
-    for shard in np.flatnonzero(np.diff(cuts)).tolist():
-        own = slice(cuts[shard], cuts[shard + 1])
-        yield shard, kind, keys[own].tobytes(), *[c[own].tobytes() for c in columns]
-
-
-TALLY = "shard int, kind string, keys binary, others binary, n binary"
-
-
 def counts_of_counts(n: np.ndarray) -> list[int]:
     return [int((n == k).sum()) for k in (1, 2, 3, 4)]
 
@@ -102,7 +85,7 @@ class BigramModel:
         spread, = self.table("spread", words, ["n"])
         lower = (spread - self.word_discounts[np.minimum(spread, 3)]) / max(self.pairs, 1) + self.word_mass / (self.types + 1)
         left = sum(d * v for d, v in zip(self.pair_discounts[1:], variety))
-        pairs, place = np.unique(pair_codes(before, codes), return_inverse=True)
+        pairs, place = np.unique(shards.prefixed(before, codes), return_inverse=True)
         n, = self.table("pairs", pairs, ["n"])
         large = n == LARGE
         n[large] = self.table("large", pairs[large], ["n"])[0]
@@ -123,42 +106,37 @@ def train(texts: DataFrame) -> BigramModel:
             codes, before, _ = tokens(*B.flat(batch.column(0)))
             words, n = np.unique(codes, return_counts=True)
             first, second, both = counted_pairs(before, codes, np.ones(len(codes), np.int64))
-            rows = [*by_shard("word", bits, words, words[:0], n.astype(np.uint32)),
-                    *by_shard("pair", bits, first, second, both.astype(np.uint32))]
-            yield pa.RecordBatch.from_pylist([dict(zip(("shard", "kind", "keys", "others", "n"), r)) for r in rows],
-                                             pa.schema([("shard", pa.int32()), ("kind", pa.string()), ("keys", pa.binary()),
-                                                        ("others", pa.binary()), ("n", pa.binary())]))
-
-    def packed(group: pd.DataFrame, column: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(group[column]), kind)
+            rows = [*shards.by_shard("word", bits, words, words[:0], n.astype(np.uint32)),
+                    *shards.by_shard("pair", bits, first, second, both.astype(np.uint32))]
+            yield shards.packed_batch(rows)
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         shard, pairs, words = int(group["shard"].iloc[0]), group[group["kind"] == "pair"], group[group["kind"] == "word"]
-        word, count = summed(packed(words, "keys", np.uint64), packed(words, "n", np.uint32))
-        first, second, n = counted_pairs(packed(pairs, "keys", np.uint64), packed(pairs, "others", np.uint64),
-                                         packed(pairs, "n", np.uint32).astype(np.int64)) if len(pairs) else [np.zeros(0, np.uint64)] * 3
+        word, count = summed(shards.unpacked(words, "keys", np.uint64), shards.unpacked(words, "n", np.uint32))
+        first, second, n = counted_pairs(shards.unpacked(pairs, "keys", np.uint64), shards.unpacked(pairs, "others", np.uint64),
+                                         shards.unpacked(pairs, "n", np.uint32).astype(np.int64)) if len(pairs) else [np.zeros(0, np.uint64)] * 3
         keys = np.union1d(word, first)
         row, stats = np.searchsorted(keys, first), {"key": keys, "n": np.zeros(len(keys), np.int64)}
         stats["n"][np.searchsorted(keys, word)] = count
         for name, weight in (("total", n), ("once", n == 1), ("twice", n == 2), ("more", n > 2)):
             stats[name] = np.bincount(row, weight, len(keys)).astype(np.int64 if name == "total" else np.uint32)
         shards.save(f"{folder}/words", shard, stats)
-        codes = pair_codes(first, second)
+        codes = shards.prefixed(first, second)
         order = np.argsort(codes)
         codes, large = codes[order], n[order] >= LARGE
         shards.save(f"{folder}/pairs", shard, {"key": codes, "n": np.minimum(n[order], LARGE).astype(np.uint8)})
         shards.save(f"{folder}/large", shard, {"key": codes[large], "n": n[order][large]})
         spread, times = np.unique(second, return_counts=True)
         totals = np.array([count.sum(), len(word), len(n), *counts_of_counts(n)], np.int64)
-        rows = [*by_shard("spread", bits, spread, spread[:0], times.astype(np.uint32)), (shard, "totals", b"", b"", totals.tobytes())]
+        rows = [*shards.by_shard("spread", bits, spread, spread[:0], times.astype(np.uint32)), (shard, "totals", b"", b"", totals.tobytes())]
         return pd.DataFrame(rows, columns=["shard", "kind", "keys", "others", "n"])
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
-        word, times = summed(packed(group, "keys", np.uint64), packed(group, "n", np.uint32))
+        word, times = summed(shards.unpacked(group, "keys", np.uint64), shards.unpacked(group, "n", np.uint32))
         shards.save(f"{folder}/spread", int(group["shard"].iloc[0]), {"key": word, "n": times.astype(np.uint32)})
         return pd.DataFrame([[*counts_of_counts(times), int((times > 2).sum())]], columns=["n1", "n2", "n3", "n4", "more"])
 
-    merged = staged(texts.mapInArrow(tally, TALLY).groupBy("shard").applyInPandas(merge, TALLY), "bigram-tallies")
+    merged = staged(texts.mapInArrow(tally, shards.PACKED).groupBy("shard").applyInPandas(merge, shards.PACKED), "bigram-tallies")
     totals = np.sum([np.frombuffer(r["n"], np.int64) for r in merged.where("kind = 'totals'").select("n").collect()] or
                     [np.zeros(7, np.int64)], axis=0)
     spread = (merged.where("kind = 'spread'").groupBy("shard").applyInPandas(place, "n1 long, n2 long, n3 long, n4 long, more long")

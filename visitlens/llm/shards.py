@@ -9,14 +9,20 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from visitlens.llm.bytetext import mix
 from visitlens.llm.tables import shared_path
 
+PACKED = "shard int, kind string, keys binary, others binary, n binary"  # rows of packed arrays
+
 
 def mapped_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the shared checkpoint folder, as a path that every machine has mounted."""
@@ -35,6 +41,32 @@ def shard_of(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
 
 
+def prefixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A code per pair whose leading 24 bits are those of the first key, so both fall in one shard."""
+    rest = mix(first * np.uint64(0x9E3779B97F4A7C15) + second) >> np.uint64(24)
+    return first >> np.uint64(40) << np.uint64(40) | rest
+
+
+def by_shard(kind: str, bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """One row of packed arrays for each shard that the ascending keys fall in."""
+    cuts = np.searchsorted(shard_of(keys, bits), np.arange(2**bits + 1))
+    for shard in np.flatnonzero(np.diff(cuts)).tolist():
+        own = slice(cuts[shard], cuts[shard + 1])
+        yield shard, kind, keys[own].tobytes(), *[c[own].tobytes() for c in columns]
+
+
+def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """The rows as an Arrow batch of the schema ``PACKED``."""
+    binary = [(name, pa.binary()) for name in ("keys", "others", "n")]
+    schema = pa.schema([("shard", pa.int32()), ("kind", pa.string()), *binary])
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
+
+
+def unpacked(group: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+    """The packed arrays of a group's rows, end to end."""
+    return np.frombuffer(b"".join(group[column]), kind)
+
+
 def save(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
     """Write the arrays of one shard."""
     os.makedirs(folder, exist_ok=True)
