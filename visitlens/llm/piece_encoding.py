@@ -23,6 +23,7 @@ from visitlens.llm.columns import let
 from visitlens.llm.pieces import SPACE, PieceTable, default_model, read_pieces
 from visitlens.llm.tables import read, staged
 
+WORDS = 100_000  # dictionary words in one shard
 UNKNOWN_PENALTY = 10.0  # how much worse than the worst piece a character without one scores
 
 
@@ -38,19 +39,27 @@ def distinct_words(texts: DataFrame, text: Column) -> DataFrame:
     return words.groupBy(F.xxhash64("word").alias("code"), "word").agg(F.count("*").alias("n")).select("code", "word")
 
 
-def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
+def lattice(words: DataFrame, table: PieceTable, singles: bool) -> DataFrame:
     """Per distinct (``code``, ``word``): ``n`` characters and ``edges``, the pieces found in it, best score first.
 
-    Every single character has an edge; its id is null where the table lacks it.  The code, a hash,
-    goes first in the grouping because numbers sort faster than words with long common beginnings.
+    With ``singles`` every character has an edge by itself, with a null id where the table lacks it;
+    else only the first one has, which keeps words without longer pieces.  The code, a hash,
+    goes first in the grouping because numbers sort faster than words with long common beginnings;
+    substrings meet pieces by hash for the same reason.  No substring is tried that is longer than
+    the longest piece with its first two characters.
     """
     pieces = words.sparkSession.createDataFrame(pd.DataFrame(table.rows, columns=["id", "piece", "score"]),
                                                 "id int, piece string, score double")
-    longest = max((len(piece) for _, piece, _ in table.rows), default=1)
-    starts = words.select("code", "word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    spans = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("n"), F.col("start") + longest))).alias("end"))
-    matched = (spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
-               .join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1"))
+    begins = pieces.groupBy(F.substring("piece", 1, 2).alias("begin")).agg(F.max(F.length("piece")).alias("longest"))
+    starts = (words.select("code", "word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+              .withColumn("begin", F.xxhash64(F.substring("word", F.col("start") + 1, F.lit(2))))
+              .join(F.broadcast(begins.withColumn("begin", F.xxhash64("begin"))), "begin", "left")
+              .where("longest > 1 or start = 0" if not singles else "true"))
+    reach = F.least(F.col("n"), F.col("start") + F.coalesce("longest", F.lit(1)))
+    spans = starts.select("code", "word", "n", "start", F.explode(F.sequence(F.col("start") + 1, reach)).alias("end"))
+    matched = (spans.withColumn("piece", F.xxhash64(F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))))
+               .join(F.broadcast(pieces.withColumn("piece", F.xxhash64("piece"))), "piece", "left")
+               .where("id is not null or end = start + 1" if singles else "end = 1 or id is not null and end > start + 1"))
     edge = F.struct((-F.col("score")).alias("cost"), "start", "end", "id")
     return matched.groupBy("code", "word").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
 
@@ -58,19 +67,19 @@ def lattice(words: DataFrame, table: PieceTable) -> DataFrame:
 def merged_spans(n: Column, edges: Column) -> Column:
     """Byte-pair merges: the best piece that two neighbours form is merged, leftmost first, until none is left.
 
-    ``ends`` holds for each character where the symbol starting there ends, 0 inside a symbol.
+    ``ends`` holds for each character where the symbol starting there ends, -1 inside a symbol.
     """
     wide = F.filter(edges, lambda e: e["end"] - e["start"] > 1)
 
-    def merge(ends: Column, _: Column, wide: Column) -> Column:
-        middle = lambda e: F.get(ends, e["start"])
-        best = F.get(F.filter(wide, lambda e: (middle(e) > 0) & (middle(e) < e["end"]) & (F.get(ends, middle(e)) == e["end"])), 0)
-        return let(best, lambda e: F.when(e.isNull(), ends).otherwise(let(middle(e), lambda m: F.transform(
-            ends, lambda end, i: F.when(i == e["start"], e["end"]).when(i == m, 0).otherwise(end)))))
+    def merge(ends: Column, wide: Column) -> Column:
+        pair = lambda e: F.get(ends, F.get(ends, e["start"])) == e["end"]
+        return let(F.get(F.filter(wide, pair), 0), lambda e: F.when(e.isNull(), ends).otherwise(let(
+            F.get(ends, e["start"]), lambda middle: F.transform(
+                ends, lambda end, i: F.when(i == e["start"], e["end"]).when(i == middle, -1).otherwise(end)))))
 
     def run(wide: Column) -> Column:
-        turns = F.sequence(F.lit(1), F.least(n - 1, F.size(wide) * n))
-        merged = F.aggregate(turns, F.sequence(F.lit(1), n), lambda ends, turn: merge(ends, turn, wide))
+        turns = F.sequence(F.lit(1), n - 1)
+        merged = F.aggregate(turns, F.sequence(F.lit(1), n), lambda ends, turn: merge(ends, wide))
         return F.when((n > 1) & (F.size(wide) > 0), merged).otherwise(F.sequence(F.lit(1), n))
 
     spans = lambda ends: F.filter(F.transform(ends, lambda end, i: F.struct(i.alias("start"), end.alias("end"))), lambda s: s["end"] > 0)
@@ -95,46 +104,57 @@ def best_spans(n: Column, edges: Column, unknown_cost: float) -> Column:
 
 
 def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) -> DataFrame:
-    """(``word``, ``ids``) for every distinct word; characters without a piece become their bytes, or unknown."""
+    """(``word``, ``symbols``): the ids of a word's pieces; a character by itself is -1 minus its code point."""
     worst = max((-score for _, _, score in table.rows), default=0.0) + UNKNOWN_PENALTY
     spans = best_spans(F.col("n"), F.col("edges"), worst) if unigram else merged_spans(F.col("n"), F.col("edges"))
 
-    def ids(span: Column) -> Column:
-        known = F.get(F.filter("edges", lambda e: (e["start"] == span["start"]) & (e["end"] == span["end"])), 0)["id"]
-        code = F.hex(F.encode(F.substring("word", span["start"] + 1, F.lit(1)), "UTF-8"))
-        spelled = F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: F.conv(
-            F.substring(code, i, F.lit(2)), 16, 10).cast("int") + F.lit(table.byte_ids[0] if table.byte_ids else 0))
-        return F.when(known.isNotNull(), F.array(known)).otherwise(spelled if table.byte_ids else F.array(F.lit(table.unknown_id)))
+    def symbol(span: Column) -> Column:
+        piece = F.filter("edges", lambda e: (e["start"] == span["start"]) & (e["end"] == span["end"]))
+        alone = -1 - F.ascii(F.substring("word", span["start"] + 1, F.lit(1)))
+        return F.when(span["end"] - span["start"] == 1, alone).otherwise(F.get(piece, 0)["id"])
 
-    return lattice(words, table).select("word", F.flatten(F.transform(spans, ids)).alias("ids"))
+    return lattice(words, table, unigram).select("word", F.transform(spans, symbol).alias("symbols"))
 
 
-def save_dictionary(encoded: DataFrame) -> tuple[str, int]:
+def spelled(symbols: np.ndarray, size: np.ndarray, alone: dict[int, list[int]], byte_ids: list[int],
+            unknown: int) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids and their number per word; characters without a piece become their bytes, or unknown."""
+    codes, which = np.unique(symbols, return_inverse=True)
+    ids = [[c] if c >= 0 else alone.get(-1 - c) or [byte_ids[b] for b in chr(-1 - c).encode()] if byte_ids else
+           alone.get(-1 - c, [unknown]) for c in codes.tolist()]
+    length = np.array([len(i) for i in ids], np.int64)
+    start, n = np.cumsum(length) - length, length[which]
+    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    per_word = np.diff(np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(size)])])
+    return np.concatenate([np.array(i, np.int32) for i in ids])[np.repeat(start[which], n) + step], per_word
+
+
+def save_dictionary(encoded: DataFrame, table: PieceTable) -> tuple[str, int]:
     """Write word codes and ids as shards; returns their folder and the leading bits that name a shard."""
     spark = encoded.sparkSession
     encoded = staged(encoded, "word-pieces")
-    folder, bits = shards.mapped_folder(spark, "word-shards"), shards.shard_bits(encoded.count())
+    folder, bits = shards.mapped_folder(spark, "word-shards"), shards.shard_bits(encoded.count(), WORDS)
+    alone = {ord(piece): [i] for i, piece, _ in table.rows if len(piece) == 1}
+    byte_ids, unknown = table.byte_ids, table.unknown_id
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = B.flat(batch.column(0))
             codes = B.Spans(data).hashes(offsets[:-1], offsets[1:])
             yield pa.RecordBatch.from_arrays([shards.shard_of(codes, bits), codes.view(np.int64), batch.column(1)],
-                                             names=["shard", "code", "ids"])
+                                             names=["shard", "code", "symbols"])
 
     def write(group: pd.DataFrame) -> pd.DataFrame:
         codes = group["code"].to_numpy().view(np.uint64)
         order = np.argsort(codes)
-        ids = group["ids"].to_numpy()[order]
-        ends = np.cumsum([len(i) for i in ids])
-        shard = int(group["shard"].iloc[0])
-        shards.save(folder, shard, {"key": codes[order], "end": ends, "size": np.diff(ends, prepend=0).astype(np.int32),
-                                    "ids": np.concatenate(ids).astype(np.int32)})
-        return pd.DataFrame({"shard": [shard], "n": [len(codes)]})
-
-    plain = encoded.select(F.replace("word", F.lit(SPACE), F.lit(" ")).alias("word"), "ids")
-    (plain.mapInArrow(place, "shard long, code long, ids array<int>").groupBy("shard")
-     .applyInPandas(write, "shard long, n long").agg(F.sum("n")).collect())
+        symbols = group["symbols"].to_numpy()[order]
+        ids, size = spelled(np.concatenate(symbols), np.array([len(s) for s in symbols]), alone, byte_ids, unknown)
+        shards.save(folder, int(group["shard"].iloc[0]), {"key": codes[order], "end": np.cumsum(size), "size": size.astype(np.int32), "ids": ids})
+        return pd.DataFrame({"n": [len(codes)]})
+
+    plain = encoded.select(F.replace("word", F.lit(SPACE), F.lit(" ")).alias("word"), "symbols")
+    (plain.mapInArrow(place, "shard long, code long, symbols array<int>").groupBy("shard")
+     .applyInPandas(write, "n long").agg(F.sum("n")).collect())
     return folder, bits
 
 
@@ -158,7 +178,7 @@ def encode(docs: DataFrame, table: PieceTable, unigram: bool = False, text_col:
     text like any other.  A text that holds the blank mark itself is read as if it held a space.
     """
     text = F.replace(F.col(text_col).cast("string"), F.lit(SPACE), F.lit(" "))
-    folder, bits = save_dictionary(encode_words(distinct_words(docs, text), table, unigram))
+    folder, bits = save_dictionary(encode_words(distinct_words(docs, text), table, unigram), table)
     place = len(docs.columns)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,22 +208,14 @@ def encode(docs: DataFrame, table: PieceTable, unigram: bool = False, text_col:
 def decode(encoded: DataFrame, table: PieceTable, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the ids spell; no ids, or null, give the empty text."""
     size = max([i for i, _, _ in table.rows] + table.byte_ids + [table.unknown_id]) + 1
-    spelled = [b""] * size
+    spelling = [""] * size
     for i, piece, _ in table.rows:
-        spelled[i] = piece.replace(SPACE, " ").encode()
+        spelling[i] = piece.replace(SPACE, " ").encode().hex()
     for byte, i in enumerate(table.byte_ids):
-        spelled[i] = bytes([byte])
-    place = encoded.columns.index(ids_col)
-    shared = encoded.sparkSession.sparkContext.broadcast(spelled)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b"".join(map(shared.value.__getitem__, ids or ()))[1:].decode("utf-8", "replace")
-                     for ids in batch.column(place).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
-    return encoded.mapInArrow(spell, f"{fields}, decoded string")
+        spelling[i] = f"{byte:02x}"
+    known = F.split(F.lit(",".join(spelling)), ",")
+    spelled_out = F.unhex(F.array_join(F.transform(ids_col, lambda i: F.get(known, i)), "")).cast("string")
+    return encoded.withColumn("decoded", F.coalesce(F.substring(spelled_out, 2, 2**31 - 1), F.lit("")))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
