@@ -13,6 +13,7 @@ from oracle import assert_same, run_sql
 from visitlens.operators import recipe as RC
 from visitlens.operators import resample as RS
 from visitlens.plans import preprocess as PP
+from visitlens.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize("name,query,sql,key", [
@@ -49,24 +50,42 @@ def test_folds(spark, mid_dir):
     assert set(f.visit_id) == set(train.visit_id[train.split == "train"])
 
 
-def test_recipe_fixture(spark):
-    # Four made-up visits: duration target, one numeric and two categorical predictors.
-    rows = [("S1", "10:30:00", "CompSci", 120.0, 10.5, "Senior"), ("S2", "11:00:00", "Math", 60.0, 8.2, "Junior"),
-            ("S3", "10:30:00", "CompSci", 90.0, 11.0, "Senior"), ("S4", "12:15:00", "Physics", 45.0, 9.1, "Sophomore")]
-    df = spark.createDataFrame(rows, "sid string, t string, major string, y double, num double, standing string")\
-        .withColumn("minutes", F.expr("cast(split(t, ':')[0] as int) * 60 + cast(split(t, ':')[1] as int)"))
-    model = RC.VisitRecipe(numericCols=["num", "minutes"], categoricalCols=["major", "standing"]).fit(df)
-    wide = model.derived_columns(df).toPandas()
-    assert set(model.learned()["columns"]) == {"num", "minutes", "major_Math", "major_Physics",
-                                               "standing_Senior", "standing_Sophomore"}
-    for c in model.learned()["columns"]:
-        assert wide[c].mean() == pytest.approx(0.0, abs=1e-9)
-        assert wide[c].std(ddof=1) == pytest.approx(1.0, abs=1e-6)
-    assert np.allclose(wide["num"], [0.623429, -1.168930, 1.013072, -0.467572], atol=1e-6)
+def test_recipe_on_a_worked_example(spark):
+    # Made-up rows. Credits 2, 4, null: the mean 3 fills the gap, and the filled column has deviation 1.
+    # "day" is 1 in two of three rows: mean 2/3, deviation sqrt(1/3). "site" is constant and drops out.
+    df = spark.createDataFrame([(2.0, "night", "x", 5.0), (4.0, "day", "x", 6.0), (None, "day", "x", 7.0)],
+                               "credits double, shift string, site string, y double")
+    df = df.withColumn("shift", F.when(F.col("shift") == "day", "z-day").otherwise(F.col("shift")))
+    model = RC.VisitRecipe(numericCols=["credits"], categoricalCols=["shift", "site"]).fit(df)
+    columns = model.learned()["columns"]
+    assert columns[0] == "credits" and len(columns) == 2
+    wide = model.derived_columns(df).toPandas().sort_values("y")
+    assert np.allclose(wide["credits"], [-1.0, 1.0, 0.0])
+    assert np.allclose(wide[columns[1]], np.array([-2.0, 1.0, 1.0]) / 3 / np.sqrt(1 / 3))
     path = os.path.join(tempfile.mkdtemp(prefix="recipe-"), "m")
     model.save(path)
-    again = RC.VisitRecipeModel.load(path)
-    assert again.learned() == model.learned()
+    assert RC.VisitRecipeModel.load(path).learned() == model.learned()
+
+
+def test_a_column_without_training_values_stays_null(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "empty double, full double")
+    model = RC.VisitRecipe(numericCols=["empty", "full"], categoricalCols=[]).fit(df)
+    assert model.learned()["means"]["empty"] is None
+    assert model.learned()["columns"] == ["full"]
+    assert model.derived_columns(df).count() == 2
+
+
+def test_levels_have_no_upper_number(spark, tmp_path):
+    n = 5000  # made-up visits with as many standings
+    rows = spark.range(n).select(F.col("id").alias("visit_id"), F.format_string("s%05d", "id").alias("class_standing"))
+    for name, df in (("visits", rows), ("visits_to_score", rows.limit(3).unionByName(spark.createDataFrame(
+            [(n + 1, "unseen"), (n + 2, None)], "visit_id long, class_standing string")))):
+        fields = {f.name: f.dataType for f in SCHEMAS[name].fields}
+        df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in fields.items()])\
+            .write.parquet(str(tmp_path / f"{name}.parquet"))
+    novel = {r["visit_id"]: r["class_standing"] for r in PP.novel_levels(spark, str(tmp_path)).collect()}
+    assert novel[n + 1] == "new" and novel[n + 2] is None and len(novel) == 5
+    assert PP.dummy_encode(spark, str(tmp_path)).count() == 5 * (n - 1)
 
 
 def test_holdout_rows_cannot_change_fitted_state(spark, mid_dir):

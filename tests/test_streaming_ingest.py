@@ -110,3 +110,11 @@ def test_snapshots_never_delete_and_readers_see_the_newest(spark, tmp_path):
     unpublished = SN.new_snapshot(root)
     spark.range(7).write.parquet(unpublished)  # written but never published: readers ignore it
     assert SN.read_latest(spark, root).count() == 5
+
+
+def test_table_as_file_or_folder_gives_the_same_counts(spark, small_dir, tmp_path):
+    table = spark.read.parquet(os.path.join(small_dir, "visits.parquet"))
+    table.repartition(3).write.parquet(str(tmp_path / "visits.parquet"))
+    rows = [sorted(map(tuple, SC.live_hourly_checkins(spark, folder, str(tmp_path / out)).collect()))
+            for folder, out in ((small_dir, "a"), (str(tmp_path), "b"))]
+    assert rows[0] == rows[1] and rows[0]

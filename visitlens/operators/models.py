@@ -71,35 +71,12 @@ FAMILIES: dict[str, Callable[[dict, int], Estimator]] = {
 }
 
 
-def levels(lo: float, hi: float, n: int, integer: bool = True) -> list:
-    """n evenly spaced levels from lo to hi (integers rounded)."""
-    if n == 1:
-        return [lo]
-    vals = [lo + (hi - lo) * i / (n - 1) for i in range(n)]
-    return [int(round(v)) for v in vals] if integer else vals
-
-
 def grid(**axes) -> list[dict]:
     """Every combination of the given parameter levels, in a fixed order."""
     names = sorted(axes)
     return [dict(zip(names, combo)) for combo in itertools.product(*[axes[n] for n in names])]
 
 
-# Full-size search spaces for the duration target (tree counts, node sizes,
-# features per split, depths, learning rates, MARS term counts).
-DURATION_PRESETS = {
-    "mars": grid(num_terms=levels(7, 15, 9)),
-    "random_forest": grid(trees=levels(300, 325, 2), min_n=levels(15, 25, 3), mtry=levels(20, 25, 2)),
-    "boosted_trees": grid(trees=levels(75, 100, 3), depth=levels(15, 21, 3), learn_rate=[0.05],
-                          min_n=levels(10, 15, 2), mtry=levels(12, 15, 2)),
-}
-# The same for the occupancy target.
-OCCUPANCY_PRESETS = {
-    "mars": grid(num_terms=levels(120, 130, 10)),
-    "random_forest": grid(trees=levels(250, 350, 3), min_n=levels(2, 3, 2), mtry=levels(40, 45, 2)),
-    "boosted_trees": grid(trees=levels(350, 450, 3), depth=levels(6, 8, 3), learn_rate=[0.1],
-                          min_n=levels(2, 3, 2), mtry=levels(30, 35, 2)),
-}
 # Small grids for routine runs.
 QUICK_GRIDS = {
     "random_forest": grid(trees=[40], depth=[8, 10], min_n=[15], mtry=["onethird"]),

@@ -60,13 +60,6 @@ def indicator_names(c: str, levels: list[str]) -> dict[str, str]:
     return names
 
 
-def dummy_exprs(c: str, levels: list[str]) -> list[tuple[str, Column]]:
-    """Indicators for all levels but the first (sorted by code point); null or unseen → all 0."""
-    names = indicator_names(c, levels)
-    return [(names[lv], F.coalesce((F.col(c) == F.lit(lv)).cast("double"), F.lit(0.0)))
-            for lv in sorted(levels)[1:]]
-
-
 class _RecipeParams(Params):
     numericCols = Param(Params._dummy(), "numericCols", "numeric predictors", TypeConverters.toListString)
     categoricalCols = Param(Params._dummy(), "categoricalCols", "categorical predictors", TypeConverters.toListString)
@@ -130,7 +123,7 @@ def fit_state(df: DataFrame, nums: list[str], cats: list[str], max_levels: int =
     state = {"means": {}, "levels": {c: sorted(v) for c, v in counts.items()}, "scale": {}, "columns": []}
     for c in nums:
         k, m, v = mom[f"k_{c}"], mom[f"m_{c}"], mom[f"v_{c}"]
-        state["means"][c] = m if m is not None else 0.0
+        state["means"][c] = m
         constant = k == 0 or mom[f"lo_{c}"] == mom[f"hi_{c}"] or n < 2
         if not constant:
             state["columns"].append(c)
@@ -155,7 +148,8 @@ def _num_sql(c: str) -> str:
 
 def derived_sql(state: dict, nums: list[str], cats: list[str]) -> dict[str, str]:
     """SQL text of every derived column: imputed numerics and indicators of marked levels."""
-    out = {c: f"coalesce({_num_sql(c)}, CAST({float(state['means'][c])!r} AS DOUBLE))" for c in nums}
+    means = {c: "NULL" if state["means"][c] is None else repr(float(state["means"][c])) for c in nums}
+    out = {c: f"coalesce({_num_sql(c)}, CAST({means[c]} AS DOUBLE))" for c in nums}
     for c in cats:
         levels = state["levels"][c]
         names = indicator_names(c, levels)

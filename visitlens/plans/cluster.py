@@ -9,7 +9,7 @@ from visitlens.operators import cluster as CL
 from visitlens.sources.tables import read_table
 
 K = 11
-SEED = 7560
+SEED = 11
 DIMS = ("x", "y")
 
 

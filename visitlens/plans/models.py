@@ -28,7 +28,7 @@ TRAIN_SHARE = 0.75
 
 # Default settings per family for a single holdout fit.
 DEFAULT_PARAMS = {
-    "random_forest": {"trees": 60, "depth": 10, "min_n": 15, "mtry": "onethird"},
+    "random_forest": {"trees": 300, "depth": 10, "min_n": 15, "mtry": "onethird"},
     "boosted_trees": {"trees": 40, "depth": 5, "learn_rate": 0.1, "min_n": 10, "mtry": "all"},
     "mars": {"num_terms": 15, "knots": 10},
     "linear": {"penalty": 0.0},

@@ -75,20 +75,23 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def novel_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring categories never seen in training become 'new' (null stays null)."""
-    levels = _fit_on_visits(spark, data_dir, [], CATEGORY_PREDICTORS).learned()["levels"]
-    score = distinct_visits(read_table(spark, data_dir, "visits_to_score"))
-    return score.select("visit_id", *[RC.novel_expr(c, levels[c]).alias(c) for c in CATEGORY_PREDICTORS])
+    train = read_table(spark, data_dir, "visits")
+    score = distinct_visits(read_table(spark, data_dir, "visits_to_score")).select("visit_id", *CATEGORY_PREDICTORS)
+    for c in CATEGORY_PREDICTORS:
+        known = train.select(F.col(c)).filter(F.col(c).isNotNull()).distinct().withColumn("_known", F.lit(True))
+        marked = F.when(F.col(c).isNotNull() & F.col("_known").isNull(), F.lit(RC.NEW_LEVEL)).otherwise(F.col(c))
+        score = score.join(known, c, "left").withColumn(c, marked).drop("_known")
+    return score.select("visit_id", *CATEGORY_PREDICTORS)
 
 
 def dummy_encode(spark: SparkSession, data_dir: str, column: str = "class_standing") -> DataFrame:
     """Long indicator table: one row per scoring visit and training level (first level dropped)."""
-    levels = sorted(_fit_on_visits(spark, data_dir, [], [column]).learned()["levels"][column])[1:]
-    score = distinct_visits(read_table(spark, data_dir, "visits_to_score"))
-    if not levels:
-        return spark.createDataFrame([], "visit_id bigint, level string, indicator double")
-    pairs = F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), F.coalesce(
-        (F.col(column) == F.lit(lv)).cast("double"), F.lit(0.0)).alias("indicator")) for lv in levels]))
-    return score.select("visit_id", pairs.alias("p")).select("visit_id", "p.level", "p.indicator")
+    score = distinct_visits(read_table(spark, data_dir, "visits_to_score")).select("visit_id", F.col(column).alias("_value"))
+    levels = read_table(spark, data_dir, "visits").agg(F.sort_array(F.collect_set(column)).alias("_levels"))
+    later = F.slice("_levels", F.lit(2), F.greatest(F.size("_levels") - 1, F.lit(0)))
+    paired = attach_scalars(score, levels).select("visit_id", "_value", F.explode(later).alias("level"))
+    return paired.select("visit_id", "level", F.coalesce((F.col("_value") == F.col("level")).cast("double"), F.lit(0.0))
+                         .alias("indicator"))
 
 
 def drop_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,11 +53,13 @@ def run_hourly_checkins(spark: SparkSession, source_dir: str, out_dir: str, chec
                         pattern: str = "visits.parquet", files_per_trigger: int = 1) -> DataFrame:
     """Process every file of ``source_dir`` matching ``pattern`` not yet processed, then stop.
 
+    A match that is a folder, as a cluster writes a table, stands for its part files.
+
     Rerunning with the same ``checkpoint`` picks up only new files and keeps
     the counts exact.  Returns the current hourly table.
     """
-    stream = (spark.readStream.schema(VISITS_SCHEMA).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    stream = (spark.readStream.schema(VISITS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}"))  # the stream takes one file only as a match of a pattern
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         SN.write_snapshot(spark, batch.coalesce(1), out_dir, prefix=f"batch-{batch_id:012d}")
