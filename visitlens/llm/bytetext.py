@@ -79,7 +79,7 @@ class Spans:
     """64-bit hashes of arbitrary byte spans of one array, from one prefix sum."""
 
     def __init__(self, data: np.ndarray) -> None:
-        size = 1 << max(21, int(len(data) + 1).bit_length())
+        size = 1 << max(20, int(len(data) + 1).bit_length())
         up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODE[data] * up[:len(data)], out=self.sums[1:])

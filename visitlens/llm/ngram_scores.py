@@ -21,7 +21,7 @@ from visitlens.llm import shards
 from visitlens.llm.tables import read, staged
 
 START, END = np.uint64(1), np.uint64(2)  # tokens around every text
-PIECE, SHARD = 4_000_000, 8_000_000  # text bytes tallied at once, and text bytes behind each shard
+PIECE, SHARD = 1_000_000, 8_000_000  # text bytes tallied at once, and text bytes behind each shard
 LARGE = 255  # pair counts from here on are kept in an array of their own
 
 
@@ -156,7 +156,7 @@ def score(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", text_col:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in B.pieces(batches):
+        for batch in B.pieces(batches, limit=PIECE):
             codes, before, doc = tokens(*B.flat(batch.column(1)))
             logs, count = model.log10(codes, before)
             base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.types + 1)))

@@ -27,7 +27,7 @@ from visitlens.llm import shards
 from visitlens.llm.tables import read
 
 GRAM = 16
-SHARD = 16_000_000  # text bytes behind each shard
+PIECE, SHARD = 700_000, 8_000_000  # text bytes handled at once, and text bytes behind each shard
 NOBODY = np.iinfo(np.int64).min  # stands for a missing id; no id is smaller
 
 
@@ -129,7 +129,7 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
     rows = rows.where("id is not null")
 
     def tally_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in B.pieces(batches):
+        for batch in B.pieces(batches, limit=PIECE):
             found = runs(*B.flat(batch.column(1)), width)
             whole = found.spans.hashes(found.first, found.last + width)
             yield shards.packed_batch([*shards.by_shard("run", known.bits, *extremes(found.grams, whole, ids_of(batch)[found.doc]))])
@@ -151,7 +151,7 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
         return pd.DataFrame({"n": [len(grams)]})
 
     def tally_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in B.pieces(batches):
+        for batch in B.pieces(batches, limit=PIECE):
             found, ids = runs(*B.flat(batch.column(1)), width), ids_of(batch)
             shared, owner, mixed = known.runs(found)
             _, codes, doc = found.windows(shared & mixed & (owner == ids[found.doc]))
@@ -181,7 +181,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
     known = find_owners(rows, width)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in B.pieces(batches):
+        for batch in B.pieces(batches, limit=PIECE):
             data, offsets = B.flat(batch.column(1))
             ids, found = ids_of(batch), runs(data, offsets, width)
             shared, owner, mixed = known.runs(found)

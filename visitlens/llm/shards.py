@@ -47,12 +47,17 @@ def prefixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first >> np.uint64(40) << np.uint64(40) | rest
 
 
+def packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: equal leading bytes then compress well in a shuffle."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
 def by_shard(kind: str, bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """One row of packed arrays for each shard that the ascending keys fall in."""
     cuts = np.searchsorted(shard_of(keys, bits), np.arange(2**bits + 1))
     for shard in np.flatnonzero(np.diff(cuts)).tolist():
         own = slice(cuts[shard], cuts[shard + 1])
-        yield shard, kind, keys[own].tobytes(), *[c[own].tobytes() for c in columns]
+        yield shard, kind, *[packed(c[own]) for c in (keys, *columns)]
 
 
 def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -64,7 +69,9 @@ def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def unpacked(group: pd.DataFrame, column: str, kind: type) -> np.ndarray:
     """The packed arrays of a group's rows, end to end."""
-    return np.frombuffer(b"".join(group[column]), kind)
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(b, np.uint8).reshape(size, len(b) // size).T.ravel() for b in group[column]]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(kind)
 
 
 def save(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
