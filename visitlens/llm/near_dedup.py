@@ -22,7 +22,7 @@ from visitlens.llm.components import connected_components
 from visitlens.llm.tables import read, small_or_shuffled, staged
 
 BANDS, ROWS = 28, 6  # a pair of similarity 0.85 misses all bands with probability 2e-6
-BLOCK = 400_000  # shingles compared in one task with another block
+BLOCK = 50_000  # shingles compared in one task with another block
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,8 +35,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     codes, full = np.zeros(len(doc), np.uint64), np.zeros(len(doc), bool)
     for k in range(width):
         same = np.zeros(len(doc), bool)
-        same[:len(doc) - k] = doc[k:] == doc[:len(doc) - k]
-        codes[same] = codes[same] * np.uint64(0xD6E8FEB86659FD93) + words[k:][same[:len(doc) - k]]
+        rest = max(len(doc) - k, 0)
+        same[:rest] = doc[k:] == doc[:rest]
+        codes[same] = codes[same] * np.uint64(0xD6E8FEB86659FD93) + words[k:][same[:rest]]
         full = same
     use = full | first
     doc, codes = doc[use], B.mix(codes[use])

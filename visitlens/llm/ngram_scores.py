@@ -104,30 +104,28 @@ def train(texts: DataFrame) -> BigramModel:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in B.pieces(batches, text=0, limit=PIECE):
             codes, before, _ = tokens(*B.flat(batch.column(0)))
-            words, n = np.unique(codes, return_counts=True)
             first, second, both = counted_pairs(before, codes, np.ones(len(codes), np.int64))
-            rows = [*shards.by_shard("word", bits, words, words[:0], n.astype(np.uint32)),
-                    *shards.by_shard("pair", bits, first, second, both.astype(np.uint32))]
-            yield shards.packed_batch(rows)
+            yield shards.packed_batch([*shards.by_shard("pair", bits, first, second, both.astype(np.uint32))])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        shard, pairs, words = int(group["shard"].iloc[0]), group[group["kind"] == "pair"], group[group["kind"] == "word"]
-        word, count = summed(shards.unpacked(words, "keys", np.uint64), shards.unpacked(words, "n", np.uint32))
-        first, second, n = counted_pairs(shards.unpacked(pairs, "keys", np.uint64), shards.unpacked(pairs, "others", np.uint64),
-                                         shards.unpacked(pairs, "n", np.uint32).astype(np.int64)) if len(pairs) else [np.zeros(0, np.uint64)] * 3
-        keys = np.union1d(word, first)
-        row, stats = np.searchsorted(keys, first), {"key": keys, "n": np.zeros(len(keys), np.int64)}
-        stats["n"][np.searchsorted(keys, word)] = count
+        shard = int(group["shard"].iloc[0])
+        first, second, n = counted_pairs(shards.unpacked(group, "keys", np.uint64), shards.unpacked(group, "others", np.uint64),
+                                         shards.unpacked(group, "n", np.uint32).astype(np.int64))
+        keys = np.union1d(first, [END] if START in first else []).astype(np.uint64)
+        row, stats = np.searchsorted(keys, first), {"key": keys}
         for name, weight in (("total", n), ("once", n == 1), ("twice", n == 2), ("more", n > 2)):
             stats[name] = np.bincount(row, weight, len(keys)).astype(np.int64 if name == "total" else np.uint32)
-        shards.save(f"{folder}/words", shard, stats)
+        count = stats["total"].copy()  # a word is followed once each time it occurs; there are as many ends as starts
+        count[keys == END] = count[keys == START]
+        count[keys == START] = 0
+        shards.save(f"{folder}/words", shard, {**stats, "n": count})
         codes = shards.prefixed(first, second)
         order = np.argsort(codes)
         codes, large = codes[order], n[order] >= LARGE
         shards.save(f"{folder}/pairs", shard, {"key": codes, "n": np.minimum(n[order], LARGE).astype(np.uint8)})
         shards.save(f"{folder}/large", shard, {"key": codes[large], "n": n[order][large]})
         spread, times = np.unique(second, return_counts=True)
-        totals = np.array([count.sum(), len(word), len(n), *counts_of_counts(n)], np.int64)
+        totals = np.array([count.sum(), (count > 0).sum(), len(n), *counts_of_counts(n)], np.int64)
         rows = [*shards.by_shard("spread", bits, spread, spread[:0], times.astype(np.uint32)), (shard, "totals", b"", b"", totals.tobytes())]
         return pd.DataFrame(rows, columns=["shard", "kind", "keys", "others", "n"])
 
