@@ -121,8 +121,7 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, te
     and fail.  Repeated rows get equal verdicts.
     """
     measured = docs.withColumn("measures", measures(F.col(text_col)))
-    n, repeats = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    failed = (n < 50) | (100 * repeats > 50 * n)
+    failed = let(F.col("measures"), lambda m: (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"]))
     return (measured.withColumn("base_failed", failed).withColumn("score", mean_log_ratio(F.col(text_col), ratios))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
 
