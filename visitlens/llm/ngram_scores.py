@@ -111,7 +111,7 @@ def train(texts: DataFrame) -> BigramModel:
         shard = int(group["shard"].iloc[0])
         first, second, n = counted_pairs(shards.unpacked(group, "keys", np.uint64), shards.unpacked(group, "others", np.uint64),
                                          shards.unpacked(group, "n", np.uint32).astype(np.int64))
-        keys = np.union1d(first, [END] if START in first else []).astype(np.uint64)
+        keys = np.union1d(first, np.array([END] if START in first else [], np.uint64))
         row, stats = np.searchsorted(keys, first), {"key": keys}
         for name, weight in (("total", n), ("once", n == 1), ("twice", n == 2), ("more", n > 2)):
             stats[name] = np.bincount(row, weight, len(keys)).astype(np.int64 if name == "total" else np.uint32)
