@@ -86,7 +86,11 @@ class Spans:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal spans have equal hashes wherever they stand."""
-        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        codes = self.sums[ends]
+        codes -= self.sums[starts]
+        codes *= self.down[starts]
+        codes += (ends - starts).astype(np.uint64)
+        return mix(codes)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ from visitlens.llm import shards
 from visitlens.llm.tables import read
 
 GRAM = 16
-PIECE, SHARD = 700_000, 8_000_000  # text bytes handled at once, and text bytes behind each shard
+PIECE, SHARD = 400_000, 8_000_000  # text bytes handled at once, and text bytes behind each shard
 NOBODY = np.iinfo(np.int64).min  # stands for a missing id; no id is smaller
 
 
