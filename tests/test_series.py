@@ -115,3 +115,20 @@ def test_durbin_watson_and_adf(spark, mid_dir):
 def test_gated_state_matches_recursion(spark, mid_dir):
     assert_same(SE.gated_running_state(spark, mid_dir), run_sql(mid_dir, SE.GATED_RUNNING_STATE_SQL),
                 ["visit_id"], rel=1e-9)
+
+
+def test_occupancy_serial_tests(spark, mid_dir):
+    x = SE.occupancy_at_checkin(spark, mid_dir).join(SE.series_index(spark, mid_dir), "visit_id").orderBy("t").toPandas()["occupancy"]
+    got = {(r["test"], r["lag"]): r["statistic"] for r in SE.occupancy_serial_tests(spark, mid_dir).collect()}
+    r = _acf(x.to_numpy(dtype=float), 50)
+    assert len(got) == 105
+    assert [got["acf", k] for k in range(1, 51)] == pytest.approx(r[1:])
+    assert got["pacf", 1] == pytest.approx(r[1]) and got["adf", int((len(x) - 1) ** (1 / 3))] < 0
+
+
+def test_stationarity_statistic_of_a_shifted_series(spark):
+    """Far from zero and in other units, the statistic stays the same."""
+    x = np.random.default_rng(5).normal(size=400).cumsum()
+    a, b = [SE.dickey_fuller(spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(s)], "t long, x double")).first()
+            for s in (x, x * 1e-3 + 1e5)]
+    assert a["statistic"] == pytest.approx(b["statistic"], rel=1e-4)

@@ -37,10 +37,10 @@ def default_tuning_duration_run(runs: DataFrame, preds: DataFrame) -> DataFrame:
     return cand.agg(F.min("run_id").alias("run_id")).filter(F.col("run_id").isNotNull())
 
 
-def default_final_duration_run(runs: DataFrame, preds: DataFrame) -> DataFrame:
-    """Among ok final duration runs with predictions, the latest created_at (ties: larger run_id)."""
+def latest_final_run(runs: DataFrame, preds: DataFrame, target: str = DURATION) -> DataFrame:
+    """Among ok final runs of the target with predictions, the latest created_at (ties: larger run_id)."""
     cand = runs_with_predictions(runs, preds).filter(
-        (F.col("target") == DURATION) & (F.col("run_kind") == "final") & (F.col("status") == "ok"))
+        (F.col("target") == target) & (F.col("run_kind") == "final") & (F.col("status") == "ok"))
     w = Window.orderBy(F.col("created_at").desc(), F.col("run_id").desc())
     return cand.select("run_id", F.row_number().over(w).alias("_r")).filter("_r = 1").select("run_id")
 

@@ -3,12 +3,12 @@ and for scoring visits whose check-out is imputed from predicted durations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.calendar import weekday_abbrev
 from visitlens.operators.occupancy import occupancy_sweep, occupancy_timeline as timeline
-from visitlens.operators.runs import default_final_duration_run
+from visitlens.operators.runs import OCCUPANCY, distinct_predictions, distinct_runs, latest_final_run
 from visitlens.operators.visits import keep_recomputable, with_check_in
 from visitlens.plans.common import PARSED_VISITS_SQL, checked_in_visits, date_sql, scoring_visits, seconds_sql, visits
 from visitlens.sources.tables import read_table
@@ -44,7 +44,7 @@ def imputed_occupancy(spark: SparkSession, data_dir: str, run_id: int | None = N
     """Occupancy of scoring visits with check-out = check-in + round(predicted minutes)·60 s."""
     runs = read_table(spark, data_dir, "model_runs")
     preds = read_table(spark, data_dir, "run_predictions")
-    chosen = default_final_duration_run(runs, preds) if run_id is None else \
+    chosen = latest_final_run(runs, preds) if run_id is None else \
         spark.range(1).select(F.lit(run_id).cast("long").alias("run_id"))
     pred = preds.join(chosen, "run_id", "left_semi").dropDuplicates(["run_id", "visit_id"])\
         .select("visit_id", F.when(~F.isnan("prediction"), F.col("prediction")).alias("p"))
@@ -55,6 +55,52 @@ def imputed_occupancy(spark: SparkSession, data_dir: str, run_id: int | None = N
     return occ.select("visit_id", "occupancy", "arrivals", "departures")
 
 
+def whole_people(prediction: str) -> Column:
+    """A predicted occupancy as a whole count of at least one person, rounded half to even."""
+    return F.when(F.col(prediction).isNotNull(), F.greatest(F.lit(1.0), F.bround(prediction, 0))).cast("long")
+
+
+def occupancy_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residuals of stored occupancy predictions by run and predicted number of people.
+
+    Shows where a model over- or undercounts.  Predictions that are null or NaN take no part.
+    """
+    runs = distinct_runs(read_table(spark, data_dir, "model_runs")).filter(F.col("target") == OCCUPANCY)
+    preds = distinct_predictions(read_table(spark, data_dir, "run_predictions"))\
+        .join(runs.select("run_id"), "run_id", "left_semi").filter(F.col("prediction").isNotNull())
+    pairs = preds.join(occupancy_at_checkin(spark, data_dir), "visit_id").select(
+        "run_id", whole_people("prediction").alias("predicted"), "occupancy")
+    pairs = pairs.withColumn("residual", F.col("occupancy") - F.col("predicted"))
+    return pairs.groupBy("run_id", "predicted").agg(
+        F.count("*").alias("visits"), F.avg("occupancy").alias("mean_truth"), F.avg("residual").alias("mean_residual"),
+        F.stddev_samp("residual").alias("sd_residual"), F.min("residual").cast("long").alias("min_residual"),
+        F.max("residual").cast("long").alias("max_residual"),
+        F.avg((F.col("residual") == 0).cast("double")).alias("exact_share"))
+
+
+def forecast_busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected occupancy of scoring visits by weekday and hour, beside the occupancy observed so far.
+
+    ``direct_mean`` averages the newest final occupancy run's whole-person counts.  ``imputed_mean``
+    sweeps the visits with check-outs from the newest final duration run.  Without such a run the
+    mean is null everywhere.
+    """
+    runs, preds = read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "run_predictions")
+    direct = distinct_predictions(preds).join(latest_final_run(runs, preds, OCCUPANCY), "run_id", "left_semi")\
+        .select("visit_id", whole_people("prediction").alias("direct"))
+    imputed = imputed_occupancy(spark, data_dir).select("visit_id", F.col("occupancy").alias("imputed"))
+    if latest_final_run(runs, preds).isEmpty():
+        imputed = imputed.filter(F.lit(False))
+    hour = F.floor(F.col("in_sec") / 3600).cast("int").alias("hour")
+    scored = with_check_in(scoring_visits(spark, data_dir)).select("visit_id", weekday_abbrev("in_date").alias("weekday"), hour)\
+        .join(direct, "visit_id", "left").join(imputed, "visit_id", "left").groupBy("weekday", "hour").agg(
+            F.count("*").alias("scored"), F.avg("direct").alias("direct_mean"), F.avg("imputed").alias("imputed_mean"))
+    return occupancy_by_weekday_hour(spark, data_dir).join(scored, ["weekday", "hour"], "full").select(
+        "weekday", "hour", F.coalesce("visits", F.lit(0)).cast("long").alias("observed_visits"),
+        F.coalesce("scored", F.lit(0)).cast("long").alias("scored_visits"), F.col("mean_occupancy").alias("observed_mean"),
+        "direct_mean", "imputed_mean")
+
+
 # Definition-level check of occupancy_at_checkin: a self-join counting, per visit,
 # earlier-or-equal arrivals of the same day minus those already gone.
 OCCUPANCY_AT_CHECKIN_SQL = f"""
@@ -114,3 +160,14 @@ m AS (SELECT in_date, unnest(range(CAST(ceil(in_sec / 60.0) AS BIGINT), CAST(cei
 SELECT in_date AS check_in_date, CAST(minute AS INTEGER) AS minute, CAST(COUNT(*) AS BIGINT) AS present
 FROM m WHERE minute >= 0 AND minute < 1440 GROUP BY 1, 2
 """
+
+OCCUPANCY_DIAGNOSTICS_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (run_id, visit_id) run_id, visit_id, prediction FROM run_predictions
+           WHERE run_id IN (SELECT run_id FROM model_runs WHERE target = 'Occupancy')),
+d AS (SELECT run_id, CAST(greatest(1, round_even(prediction, 0)) AS BIGINT) AS predicted, occupancy
+      FROM p JOIN ({OCCUPANCY_AT_CHECKIN_SQL}) o USING (visit_id) WHERE prediction IS NOT NULL AND NOT isnan(prediction))
+SELECT run_id, predicted, count(*) AS visits, avg(occupancy) AS mean_truth, avg(occupancy - predicted) AS mean_residual,
+       stddev_samp(occupancy - predicted) AS sd_residual, min(occupancy - predicted) AS min_residual,
+       max(occupancy - predicted) AS max_residual, avg(CAST(occupancy = predicted AS DOUBLE)) AS exact_share
+FROM d GROUP BY run_id, predicted
+"""

@@ -16,7 +16,9 @@ from visitlens.operators import series as SR
 from visitlens.operators.features import normalise_student
 from visitlens.operators.recurrence import blocked_linear_scan
 from visitlens.operators.visits import keep_recomputable
+from visitlens.plans.occupancy import occupancy_at_checkin
 from visitlens.plans.common import PARSED_VISITS_SQL, checked_in_visits, shared_checkpoint
+from visitlens.session import checkpoint_table
 
 MAX_LAG = 50
 
@@ -56,8 +58,9 @@ def sequence_windows(spark: SparkSession, data_dir: str, length: int = 30) -> Da
 
 def gated_running_state(spark: SparkSession, data_dir: str, a: float = 0.9) -> DataFrame:
     """h = a·h_prev + duration along each visitor's visits, clamped to ±1e6."""
-    df = normalise_student(checked_in_visits(spark, data_dir)).withColumn("_a", F.lit(float(a)))
-    return blocked_linear_scan(df, keys=["student_id"], block="in_date", order=["in_sec", "visit_id"],
+    df = normalise_student(checked_in_visits(spark, data_dir)).withColumns(
+        {"_a": F.lit(float(a)), "in_minute": F.floor(F.col("in_sec") / 60)})
+    return blocked_linear_scan(df, keys=["student_id"], blocks=["in_date", "in_minute"], order=["in_sec", "visit_id"],
                                a="_a", b="duration", row_id="visit_id")
 
 
@@ -83,7 +86,12 @@ def ljung_box(spark: SparkSession, data_dir: str, lags=(10, 20, 50)) -> DataFram
 
 def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durbin–Watson statistic of durations detrended on position, one-sided normal p-value."""
-    s = SR.with_lags(duration_series(spark, data_dir), "x", 1)
+    return detrended_watson(duration_series(spark, data_dir))
+
+
+def detrended_watson(series: DataFrame) -> DataFrame:
+    """The statistic for a series (t, x), regressed on its position."""
+    spark, s = series.sparkSession, SR.with_lags(series, "x", 1)
     d = F.col("x") - F.col("lag_1")
     row = s.agg(F.count("x").alias("n"), F.var_pop("x").alias("vx"), F.var_pop(F.col("t").cast("double")).alias("vt"),
                 F.covar_pop(F.col("t").cast("double"), "x").alias("ctx"), F.sum(d * d).alias("sdd"),
@@ -101,12 +109,24 @@ def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Augmented Dickey–Fuller t-statistic with constant and trend; p from the Fuller table."""
-    series = duration_series(spark, data_dir)
-    n = series.count()
+    return dickey_fuller(duration_series(spark, data_dir))
+
+
+def dickey_fuller(series: DataFrame) -> DataFrame:
+    """The test for a series (t, x) with positions 1…n.
+
+    Time and values are centred and scaled first.  This leaves the statistic unchanged, and keeps the
+    normal equations well conditioned however long the series is.
+    """
+    spark = series.sparkSession
+    n, mean, sd = series.agg(F.count("x"), F.avg("x"), F.stddev_pop("x")).first()
     k = int(math.trunc((n - 1) ** (1.0 / 3.0))) if n > 1 else 0
-    lagged = SR.with_lags(series, "x", k + 1)
+    if not sd:
+        return spark.createDataFrame([(k, None, None)], "lag_order int, statistic double, p_value double")
+    scaled = series.select("t", ((F.col("x") - mean) / sd).alias("x"))
+    lagged = SR.with_lags(scaled, "x", k + 1)
     dx = [F.col("x") - F.col("lag_1")] + [F.col(f"lag_{j}") - F.col(f"lag_{j + 1}") for j in range(1, k + 1)]
-    regressors = [F.lit(1.0), F.col("t").cast("double"), F.col("lag_1")] + dx[1:]
+    regressors = [F.lit(1.0), F.col("t") * (2.0 / n) - 1.0, F.col("lag_1")] + dx[1:]
     design = lagged.filter(F.col("t") >= k + 2).select(F.array(*regressors).alias("X"), dx[0].alias("y"))
     p = k + 3
     xtx, xty, yy, m = SR.gram_matrix(design, "X", "y", p)
@@ -122,6 +142,27 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(k, stat, pval)], "lag_order int, statistic double, p_value double")
 
 
+def occupancy_serial_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether occupancy at check-in depends on its own past: one row per test and lag.
+
+    Tests are ``acf``, ``pacf``, ``ljung_box``, ``durbin_watson`` and ``adf``.  A statistic that the
+    series does not define, for example of constant values, is null.
+    """
+    present = occupancy_at_checkin(spark, data_dir).select("visit_id", F.col("occupancy").cast("double").alias("x"))
+    series = checkpoint_table(series_index(spark, data_dir).join(present, "visit_id"))
+    n, r = SR.acf_values(series, "x", MAX_LAG)
+    partial = SR.durbin_levinson(r) if r and r[0] is not None else [None] * (len(r) - 1)
+    boxes = {lag: (q, float(ST.chi2_sf(q, df))) for lag, q, df in SR.ljung_box(r, n)}
+    rows = [("acf", lag, v, None) for lag, v in enumerate(r) if lag]
+    rows += [("pacf", lag, v, None) for lag, v in enumerate(partial, start=1)]
+    rows += [("ljung_box", lag, *boxes.get(lag, (None, None))) for lag in (10, 20, 50) if lag < n]
+    if n > 1:
+        rows.append(("durbin_watson", 1, *detrended_watson(series).select("dw", "p_value").first()))
+        rows.append(("adf", *dickey_fuller(series).first()))
+    rows = [tuple(None if isinstance(v, float) and math.isnan(v) else v for v in row) for row in rows]
+    return spark.createDataFrame(rows, "test string, lag int, statistic double, p_value double")
+
+
 _DUR = f"""(SELECT visit_id, duration AS x, row_number() OVER (ORDER BY in_date, in_sec, visit_id) AS t
    FROM {PARSED_VISITS_SQL} WHERE in_date IS NOT NULL AND in_sec IS NOT NULL
      AND duration IS NOT NULL AND duration >= 0)"""
