@@ -4,6 +4,7 @@ The vocabulary is a byte trie with two roots, one for pieces that start a word a
 pieces that continue it.  Where a node has no edge for the next byte, its failure link leads to
 the node reached after cutting off the longest pieces matched so far, and a stored number says
 how many pieces that cuts.  Each word then costs a number of steps linear in its length.
+A word that no starting piece fits begins with the blank as a piece of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import bytetext as B
-from visitlens.llm.pieces import SPACE, default_model, read_pieces
+from visitlens.llm.pieces import SPACE, PieceTable, default_model, read_pieces
 from visitlens.llm.tables import read
 
 STARTS, CONTINUES = 0, 1
@@ -58,8 +59,11 @@ class Automaton:
         return result
 
 
-def build_automaton(starting: list[bytes], continuing: list[bytes]) -> Automaton:
-    """Trie, failure links and cut counts of a vocabulary, breadth first."""
+def build_automaton(starting: list[bytes], continuing: list[bytes], blank: int = 0) -> Automaton:
+    """Trie, failure links and cut counts of a vocabulary, breadth first.
+
+    ``blank`` is the number of pieces that spell the blank before a word by itself; 0 if none do.
+    """
     children: list[dict[int, int]] = [{}, {}]
     piece = [False, False]
     for root, words in ((STARTS, starting), (CONTINUES, continuing)):
@@ -73,6 +77,8 @@ def build_automaton(starting: list[bytes], continuing: list[bytes]) -> Automaton
                 node = children[node][byte]
             piece[node] = True
     link, cut = [-1] * len(children), [0] * len(children)
+    if blank:
+        link[STARTS], cut[STARTS] = CONTINUES, blank
     queue = deque([STARTS, CONTINUES])
     while queue:
         parent = queue.popleft()
@@ -99,6 +105,14 @@ def build_automaton(starting: list[bytes], continuing: list[bytes]) -> Automaton
     return Automaton(edges[:, 0], edges[:, 1], np.array(link), np.array(cut), rest)
 
 
+def vocabulary_automaton(table: PieceTable) -> Automaton:
+    """The automaton of a piece table.  Its byte pieces, if any, spell characters that have no piece."""
+    pieces = [piece for _, piece, _ in table.rows]
+    single = [bytes([b]) for b in range(256)] if table.byte_ids else []
+    blank = 1 if SPACE in pieces else len(SPACE.encode()) if single else 0
+    return build_automaton([p[1:].encode() for p in pieces if p.startswith(SPACE)], [p.encode() for p in pieces] + single, blank)
+
+
 def token_counts(docs: DataFrame, automaton: Automaton, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id, ``n_words``, ``n_tokens`` and ``n_unknown`` words.
 
@@ -128,7 +142,4 @@ def token_counts(docs: DataFrame, automaton: Automaton, id_col: str = "doc_id",
 
 def document_token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Greedy piece counts of every whole document, over the vocabulary of a piece model."""
-    pieces = [p for _, p, _ in read_pieces(model or default_model()).rows]
-    automaton = build_automaton([p[1:].encode() for p in pieces if p.startswith(SPACE)],
-                                [p.encode() for p in pieces if SPACE not in p])
-    return token_counts(read(spark, data_dir, "documents"), automaton)
+    return token_counts(read(spark, data_dir, "documents"), vocabulary_automaton(read_pieces(model or default_model())))
