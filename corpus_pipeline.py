@@ -24,8 +24,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate component."""
-    dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep the first document of every near-duplicate component, linked from a similarity of 0.8 on.
+
+    A pair of that similarity misses all bands with probability 2e-6.
+    """
+    dropped = near_dedup.near_duplicates(docs, percent=80, bands=33, rows=5).where("not kept").select("doc_id").distinct()
     return docs.join(small_or_shuffled(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
