@@ -97,13 +97,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     A query is not compared with the row of its own id.  Scores are exact inner products; ties go to
     the smaller id, and fewer than ``k`` rows give all of them.  Rows without an id or of another
-    length than the longest vector take no part, and rows that repeat an id count once.
+    length than the most frequent one (the smaller, if two are) take no part, and rows that repeat an id count once.
     """
     spark = vectors.sparkSession
-    size = vectors.agg(F.max(F.size("vector")).alias("d"), F.count("*").alias("n")).first()
-    fit = (F.size("vector") == (size["d"] or 0)) & F.col("id").isNotNull()
+    lengths = vectors.where("vector is not null and id is not null").groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n"))
+    size, n = lengths.orderBy(F.desc("n"), "d").first() or (0, 0)
+    fit = (F.size("vector") == size) & F.col("id").isNotNull()
     vectors, queries = vectors.where(fit), queries.where(fit)
-    cells = int(np.clip(size["n"] // BLOCK, 1, CELLS))
+    cells = int(np.clip(n // BLOCK, 1, CELLS))
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(max(cells, 16 * k)).toPandas().drop_duplicates("id")
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
