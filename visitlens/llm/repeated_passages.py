@@ -36,7 +36,7 @@ class Runs:
     """The runs of windows of some documents, and what is needed to refine them."""
 
     spans: B.Spans
-    grams: np.ndarray  # smallest q-gram of each run
+    grams: np.ndarray  # smallest q-gram of each run, scrambled: smallest hashes crowd near zero, shards need them spread
     first: np.ndarray  # first window of each run
     last: np.ndarray
     doc: np.ndarray
@@ -80,7 +80,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, width: int) -> Runs:
     new[1:] = (grams[1:] != grams[:-1]) | (doc[1:] != doc[:-1])
     starts = np.flatnonzero(new)
     stops = np.append(starts[1:], len(valid)) - 1 if len(starts) else starts
-    return Runs(spans, grams[starts], valid[starts], valid[stops], doc[starts], width)
+    return Runs(spans, B.mix(grams[starts]), valid[starts], valid[stops], doc[starts], width)
 
 
 def ids_of(batch: pa.RecordBatch) -> np.ndarray:
