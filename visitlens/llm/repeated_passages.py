@@ -43,8 +43,8 @@ class Runs:
     width: int
 
     def codes(self) -> np.ndarray:
-        """A code of each run's whole text, led by that of its q-gram."""
-        return shards.prefixed(self.grams, self.spans.hashes(self.first, self.last + self.width))
+        """A code of each run's whole text."""
+        return self.spans.hashes(self.first, self.last + self.width)
 
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places, identifiers and documents of all windows of the chosen runs."""
@@ -112,8 +112,10 @@ class Owners:
 
     def runs(self, found: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per run: whether its q-gram is shared, the first owner, and whether the q-gram has other runs."""
-        codes, which = np.unique(found.codes(), return_inverse=True)
-        shared, (owner, mixed) = shards.lookup(f"{self.folder}/runs", self.bits, codes, ["owner", "mixed"])
+        codes, shard = found.codes(), shards.shard_of(found.grams, self.bits)
+        order = np.lexsort((codes, shard))
+        shared, (owner, mixed) = shards.lookup(f"{self.folder}/runs", self.bits, codes[order], ["owner", "mixed"], shard[order])
+        which = np.argsort(order)
         return shared[which], owner[which], mixed[which] > 0
 
     def windows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,8 +133,7 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
     def tally_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in B.pieces(batches, limit=PIECE):
             found = runs(*B.flat(batch.column(1)), width)
-            whole = found.spans.hashes(found.first, found.last + width)
-            yield shards.packed_batch([*shards.by_shard("run", known.bits, *extremes(found.grams, whole, ids_of(batch)[found.doc]))])
+            yield shards.packed_batch([*shards.by_shard("run", known.bits, *extremes(found.grams, found.codes(), ids_of(batch)[found.doc]))])
 
     def merge_runs(group: pd.DataFrame) -> pd.DataFrame:
         grams, whole, ids = extremes(*(shards.unpacked(group, c, t) for c, t in (("keys", np.uint64), ("others", np.uint64), ("n", np.int64))))
@@ -141,13 +142,12 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
         shared = np.repeat(np.minimum.reduceat(ids, start) < np.maximum.reduceat(ids, start), size)
         grams, whole, ids = grams[shared], whole[shared], ids[shared]
         if len(grams):
-            codes = shards.prefixed(grams, whole)
-            new = groups(codes)
+            new = groups(whole)
             per_gram = groups(grams[new])
             mixed = np.repeat(np.diff(np.append(per_gram, len(new))) > 1, np.diff(np.append(per_gram, len(new))))
-            order = np.argsort(codes[new])
+            order = np.argsort(whole[new])
             shards.save(f"{known.folder}/runs", int(group["shard"].iloc[0]), {
-                "key": codes[new][order], "owner": ids[new][order], "mixed": mixed[order].astype(np.uint8)})
+                "key": whole[new][order], "owner": ids[new][order], "mixed": mixed[order].astype(np.uint8)})
         return pd.DataFrame({"n": [len(grams)]})
 
     def tally_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,10 +91,14 @@ def load(folder: str, shard: int, name: str) -> np.ndarray:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
 
 
-def lookup(folder: str, bits: int, keys: np.ndarray, columns: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For ascending ``keys``: which are stored under ``key``, and their values of the columns (0 if not)."""
+def lookup(folder: str, bits: int, keys: np.ndarray, columns: list[str],
+           shard_no: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For ascending ``keys``: which are stored under ``key``, and their values of the columns (0 if not).
+
+    Keys whose leading bits do not name their shard come with ``shard_no``, ascending by shard, then key.
+    """
     found, out = np.zeros(len(keys), bool), [np.zeros(len(keys), np.int64) for _ in columns]
-    cuts = np.searchsorted(shard_of(keys, bits), np.arange(2**bits + 1))
+    cuts = np.searchsorted(shard_of(keys, bits) if shard_no is None else shard_no, np.arange(2**bits + 1))
     for shard in np.flatnonzero(np.diff(cuts)).tolist():
         own, stored = slice(cuts[shard], cuts[shard + 1]), load(folder, shard, "key")
         if not len(stored):
