@@ -1,12 +1,12 @@
-"""Model families for visit regression: one ``Estimator`` factory and one preset grid each.
+"""Model families for visit regression: an ``Estimator`` factory each, and quick grids for some.
 
 A family maps a parameter dict to an unfitted estimator reading ``features``
 and ``label``.  Tree ensembles are MLlib's (their passes run on executors over
 a persisted, binned copy of the rows); MARS and the neural families are the
 Spark-trained estimators of :mod:`visitlens.operators.mars` and
-:mod:`visitlens.operators.neural`.  Grids are lists of parameter dicts; the
-full-size grids are kept as presets, and the queries use small default
-grids so a run stays within minutes.
+:mod:`visitlens.operators.neural`.  Grids are lists of parameter dicts.  Only
+quick ones of one or two settings per family are supplied, so a run stays
+within minutes; :func:`grid` builds larger ones.
 """
 
 from __future__ import annotations
