@@ -168,7 +168,7 @@ def document_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     start[1:] = (blank[1:] & ~blank[:-1]) | line[1:] | line[:-1]
     start[heads] = True
     starts = np.flatnonzero(start)
-    return data, starts, np.append(starts[1:], len(data)), full[np.searchsorted(heads, starts, "right") - 1]
+    return data, starts, np.append(starts, len(data))[1:], full[np.searchsorted(heads, starts, "right") - 1]
 
 
 def encode(docs: DataFrame, table: PieceTable, unigram: bool = False, text_col: str = "text") -> DataFrame:
