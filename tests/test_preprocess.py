@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, run_sql
+from visitlens.operators import models as MD
 from visitlens.operators import recipe as RC
 from visitlens.operators import resample as RS
 from visitlens.plans import preprocess as PP
@@ -88,6 +89,30 @@ def test_levels_have_no_upper_number(spark, tmp_path):
     assert PP.dummy_encode(spark, str(tmp_path)).count() == 5 * (n - 1)
 
 
+@pytest.mark.parametrize("encoding,size", [("indicators", 5001), ("codes", 2)])
+def test_models_take_thousands_of_levels(spark, tmp_path, encoding, size):
+    # Made-up rows: 5,000 visitors with 4 visits each, whose label depends on the visitor and on a number.
+    rows = spark.range(20_000).select((F.col("id") % 5000).cast("string").alias("who"), (F.col("id") % 7).cast("double").alias("x"))
+    rows = rows.withColumn("label", F.col("who").cast("int") % 10 + F.col("x")).repartition(4)
+    recipe = RC.VisitRecipe(numericCols=["x"], categoricalCols=["who"], encoding=encoding, scale=encoding == "indicators").fit(rows)
+    recipe.save(str(tmp_path / "recipe"))
+    recipe = RC.VisitRecipeModel.load(str(tmp_path / "recipe"))
+    unseen = spark.createDataFrame([("nobody", 1.0), (None, 1.0)], "who string, x double")
+    first, second = recipe.transform(unseen).collect()
+    assert first["features"] == second["features"] and first["features"].size == size
+    family = "linear" if encoding == "indicators" else "random_forest"
+    ready = recipe.transform(rows)
+    model = MD.build(family, {"trees": 10, "depth": 8, "penalty": 0.01}).fit(ready)
+    error = model.transform(ready).agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
+    assert error < 0.4 * rows.agg(F.var_pop("label")).first()[0]
+
+
+def test_level_codes_are_mean_labels(spark):
+    rows = spark.createDataFrame([("a", 10.0)] * 20 + [("b", 0.0)] * 20 + [(None, 5.0)], "k string, label double")
+    state = RC.VisitRecipe(categoricalCols=["k"], encoding="codes").fit(rows).learned()["codes"]["k"]
+    assert state["levels"] == ["a", "b"] and np.allclose(state["means"], [7.5, 2.5, 5.0])
+
+
 def test_holdout_rows_cannot_change_fitted_state(spark, mid_dir):
     df = PP.split_visits(spark, mid_dir)
     train = df.filter(F.col("split") == "train")

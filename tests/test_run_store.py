@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import os
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +49,40 @@ def test_stale_merge_is_refused(spark, tmp_path):
     assert SN.latest(spark, root) == newer
 
 
+def test_one_of_two_merges_from_the_same_snapshot_succeeds(spark, tmp_path):
+    root, rows = str(tmp_path / "table"), spark.range(3)
+    base = SN.write_snapshot(spark, rows, root)
+
+    def merge(_):
+        try:
+            return SN.replace_snapshot(spark, rows, root, base)
+        except SN.StaleSnapshotError:
+            return None
+
+    with ThreadPoolExecutor(8) as pool:
+        done = [path for path in pool.map(merge, range(8)) if path]
+    assert len(done) == 1 and SN.latest(spark, root) == done[0]
+
+
+def test_a_later_session_scores_with_the_stored_models(small_dir, tmp_path):
+    """Two Python processes share a checkpoint folder; the second one must not fit anything."""
+    code = ("import sys; from visitlens.plans import tuning as T; from visitlens.session import local_session\n"
+            "spark = local_session(cores=4, driver_memory='2g', checkpoint_dir=sys.argv[2])\n"
+            "if sys.argv[3] == 'later': T.fit_workflow = None\n"
+            "T.score_stored_model(spark, sys.argv[1]).toPandas().to_parquet(sys.argv[4])\n")
+    tables = []
+    for turn in ("first", "later"):
+        out = str(tmp_path / f"{turn}.parquet")
+        env = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+        subprocess.run([sys.executable, "-c", code, small_dir, str(tmp_path / "shared"), turn, out], env=env, check=True, timeout=600)
+        tables.append(pd.read_parquet(out).sort_values(["target", "visit_id"], ignore_index=True))
+    assert tables[0].equals(tables[1]) and tables[0]["prediction"].notna().all()
+    ids = pd.read_parquet(os.path.join(small_dir, "visits_to_score.parquet"))["visit_id"].nunique()
+    assert tables[0].groupby("target")["visit_id"].nunique().to_dict() == {"Duration_In_Min": ids, "Occupancy": ids}
+    people = tables[0].loc[tables[0]["target"] == "Occupancy", "prediction"]
+    assert (people >= 1).all() and (people == people.round()).all()
+
+
 def test_occupancy_diagnostics(spark, mid_dir):
     assert_same(OC.occupancy_diagnostics(spark, mid_dir), run_sql(mid_dir, OC.OCCUPANCY_DIAGNOSTICS_SQL), ["run_id", "predicted"])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Accepted check-in date layouts, tried in order; two-digit years are 20yy.
 DATE_FORMATS = ("M/d/yyyy", "M/d/yy", "yyyy-MM-dd")
 
-_TIME_RE = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+_TIME_RE = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _col(c) -> Column:
@@ -27,9 +27,9 @@ def parse_date(c, formats=DATE_FORMATS) -> Column:
     """
     c = _col(c)
     shapes = {
-        "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
-        "M/d/yy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$",
-        "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+        "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
+        "M/d/yy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z",
+        "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
     }
     parsed = [F.when(c.rlike(shapes[f]), F.try_to_date(c, f)) if f in shapes
               else F.try_to_date(c, f) for f in formats]

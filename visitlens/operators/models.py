@@ -21,6 +21,10 @@ from visitlens.operators.mars import MarsRegressor
 from visitlens.operators.neural import NeuralRegressor
 
 
+TREES = ("random_forest", "boosted_trees")
+TREE_MEMORY_MB = 1024  # for the statistics of the nodes that are split in one pass
+
+
 def _subset(mtry) -> str:
     return "all" if mtry is None else str(mtry) if isinstance(mtry, str) else str(int(mtry))
 
@@ -30,7 +34,7 @@ def random_forest(params: dict, seed: int = 3) -> Estimator:
     return RandomForestRegressor(numTrees=int(params.get("trees", 60)), maxDepth=int(params.get("depth", 10)),
                                  minInstancesPerNode=int(params.get("min_n", 15)),
                                  featureSubsetStrategy=_subset(params.get("mtry", "onethird")),
-                                 subsamplingRate=float(params.get("sample", 1.0)), seed=seed)
+                                 subsamplingRate=float(params.get("sample", 1.0)), maxMemoryInMB=TREE_MEMORY_MB, seed=seed)
 
 
 def boosted_trees(params: dict, seed: int = 3) -> Estimator:
@@ -39,11 +43,11 @@ def boosted_trees(params: dict, seed: int = 3) -> Estimator:
                         stepSize=float(params.get("learn_rate", 0.1)),
                         minInstancesPerNode=int(params.get("min_n", 10)),
                         featureSubsetStrategy=_subset(params.get("mtry", "all")),
-                        subsamplingRate=float(params.get("sample", 1.0)), seed=seed)
+                        subsamplingRate=float(params.get("sample", 1.0)), maxMemoryInMB=TREE_MEMORY_MB, seed=seed)
 
 
 def linear(params: dict, seed: int = 3) -> Estimator:
-    return LinearRegression(regParam=float(params.get("penalty", 0.0)), solver="normal")
+    return LinearRegression(regParam=float(params.get("penalty", 0.0)))
 
 
 def mars(params: dict, seed: int = 3) -> Estimator:

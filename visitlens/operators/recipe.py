@@ -1,14 +1,18 @@
 """Fitted preprocessing as a persistable ``pyspark.ml`` estimator.
 
-``VisitRecipe.fit`` learns everything from training rows only, in three
+``VisitRecipe.fit`` learns everything from training rows only, in two
 aggregates: means of numeric predictors (NaN as null), the levels of each
 categorical predictor, and the mean and sample standard deviation of every
-derived column.  ``VisitRecipeModel.transform`` is a single ``select`` of
-built-in expressions — impute, mark unseen levels, indicator-encode dropping
-the first level, drop constant columns, standardise — followed by a
-``VectorAssembler``.  The learned state is a JSON parameter, so the model is
-saved and loaded with the usual ``ml`` writers, alone or inside a
-``PipelineModel``.
+derived column.  ``VisitRecipeModel.transform`` imputes, encodes categories,
+drops constant columns and standardises, all in built-in expressions.
+
+Categories are encoded in one of two ways.  ``indicators`` gives a column per
+level but the first; a predictor with more than ``WIDE`` levels becomes one
+sparse block of the feature vector instead of that many columns.  ``codes``
+gives each predictor one number, the mean training label of its level, which
+is the order that regression trees need for their splits.  The learned state is
+a JSON parameter, so the model is saved and loaded with the usual ``ml``
+writers, alone or inside a ``PipelineModel``.
 """
 
 from __future__ import annotations
@@ -19,13 +23,15 @@ import re
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEW_LEVEL = "new"
+WIDE = 200  # levels beyond which a predictor's indicators are kept as a sparse block
+PRIOR_ROWS = 20  # rows of the overall mean that every level's mean label is blended with
 
 
 def _num(c: str) -> Column:
@@ -67,9 +73,12 @@ class _RecipeParams(Params):
     featuresCol = Param(Params._dummy(), "featuresCol", "output vector", TypeConverters.toString)
     scale = Param(Params._dummy(), "scale", "standardise derived columns", TypeConverters.toBoolean)
 
+    encoding = Param(Params._dummy(), "encoding", "categories as 'indicators' or 'codes'", TypeConverters.toString)
+
     def __init__(self):
         super().__init__()
-        self._setDefault(numericCols=[], categoricalCols=[], labelCol="label", featuresCol="features", scale=True)
+        self._setDefault(numericCols=[], categoricalCols=[], labelCol="label", featuresCol="features", scale=True,
+                         encoding="indicators")
 
 
 class VisitRecipe(Estimator, _RecipeParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -77,20 +86,43 @@ class VisitRecipe(Estimator, _RecipeParams, DefaultParamsReadable, DefaultParams
 
     @keyword_only
     def __init__(self, *, numericCols=None, categoricalCols=None, labelCol="label", featuresCol="features",
-                 scale=True):
+                 scale=True, encoding="indicators"):
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "VisitRecipeModel":
         nums = self.getOrDefault(self.numericCols)
         cats = self.getOrDefault(self.categoricalCols)
-        return self._copyValues(VisitRecipeModel(state=json.dumps(fit_state(df, nums, cats))))
+        if self.getOrDefault(self.encoding) == "codes":
+            state = fit_state(df, nums, []) | {"codes": level_means(df, cats, self.getOrDefault(self.labelCol))}
+        else:
+            state = fit_state(df, nums, cats)
+        return self._copyValues(VisitRecipeModel(state=json.dumps(state)))
+
 
+def _levels(df: DataFrame, cats: list[str], label: str | None = None) -> DataFrame:
+    """``label`` and (``k``, ``v``), a categorical column and its value, for every row and such column."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in cats])
+    value = F.col(label) if label else F.lit(None)
+    return df.select(value.alias("label"), F.explode(pairs).alias("p")).select("label", "p.k", "p.v").where("v is not null")
 
-MAX_LEVELS = 1000
 
+def level_means(df: DataFrame, cats: list[str], label: str) -> dict[str, dict[str, list]]:
+    """Per categorical column its ``levels`` and their mean labels; the last mean is for any other level and for null."""
+    overall = df.agg(F.avg(label)).first()[0] or 0.0
+    codes = {c: {"levels": [], "means": []} for c in cats}
+    if cats:
+        mean = (F.sum("label") + F.lit(PRIOR_ROWS * overall)) / (F.count("label") + PRIOR_ROWS)
+        found = _levels(df, cats, label).groupBy("k", "v").agg(mean.alias("mean")).orderBy("k", "v").collect()
+        for r in found:
+            codes[r["k"]]["levels"].append(r["v"])
+            codes[r["k"]]["means"].append(r["mean"])
+    for c in cats:
+        codes[c]["means"].append(overall)
+    return codes
 
-def fit_state(df: DataFrame, nums: list[str], cats: list[str], max_levels: int = MAX_LEVELS) -> dict:
+
+def fit_state(df: DataFrame, nums: list[str], cats: list[str]) -> dict:
     """Every learned statistic from two aggregates over the training rows.
 
     Imputing with the mean leaves the mean unchanged and adds zero squared
@@ -106,21 +138,15 @@ def fit_state(df: DataFrame, nums: list[str], cats: list[str], max_levels: int =
         moments += [F.count(_num(c)).alias(f"k_{c}"), F.avg(_num(c)).alias(f"m_{c}"),
                     F.var_samp(_num(c)).alias(f"v_{c}"), F.min(_num(c)).alias(f"lo_{c}"),
                     F.max(_num(c)).alias(f"hi_{c}")]
-    moments += [F.approx_count_distinct(c).alias(f"d_{c}") for c in cats]
     mom = df.agg(*moments).first().asDict()
     n = mom["_n"]
     counts: dict[str, dict[str, int]] = {c: {} for c in cats}
     if cats:
-        wide = [c for c in cats if mom[f"d_{c}"] > max_levels]
-        if wide:
-            raise ValueError(f"categorical columns with more than {max_levels} levels: {wide}; "
-                             "encode them another way or raise max_levels")
-        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v"))
-                                              for c in cats])).alias("p"))\
-            .select("p.k", "p.v").filter(F.col("v").isNotNull()).groupBy("k", "v").count()
+        pairs = _levels(df, cats).groupBy("k", "v").count()
         for r in pairs.collect():
             counts[r["k"]][r["v"]] = r["count"]
-    state = {"means": {}, "levels": {c: sorted(v) for c, v in counts.items()}, "scale": {}, "columns": []}
+    state = {"means": {}, "levels": {c: sorted(v) for c, v in counts.items()}, "scale": {}, "columns": [],
+             "wide": [c for c in cats if len(counts[c]) > WIDE]}
     for c in nums:
         k, m, v = mom[f"k_{c}"], mom[f"m_{c}"], mom[f"v_{c}"]
         state["means"][c] = m
@@ -129,6 +155,8 @@ def fit_state(df: DataFrame, nums: list[str], cats: list[str], max_levels: int =
             state["columns"].append(c)
             state["scale"][c] = [m, math.sqrt((v or 0.0) * (k - 1) / (n - 1))]
     for c in cats:
+        if c in state["wide"]:
+            continue
         names = indicator_names(c, list(counts[c]))
         for level in sorted(counts[c])[1:]:
             p = counts[c][level] / n
@@ -151,6 +179,8 @@ def derived_sql(state: dict, nums: list[str], cats: list[str]) -> dict[str, str]
     means = {c: "NULL" if state["means"][c] is None else repr(float(state["means"][c])) for c in nums}
     out = {c: f"coalesce({_num_sql(c)}, CAST({means[c]} AS DOUBLE))" for c in nums}
     for c in cats:
+        if c not in state["levels"] or c in state["wide"]:
+            continue
         levels = state["levels"][c]
         names = indicator_names(c, levels)
         seen = ", ".join(_sql_str(lv) for lv in levels)
@@ -167,7 +197,7 @@ class VisitRecipeModel(Model, _RecipeParams, DefaultParamsReadable, DefaultParam
 
     @keyword_only
     def __init__(self, *, state=None, numericCols=None, categoricalCols=None, labelCol="label",
-                 featuresCol="features", scale=True):
+                 featuresCol="features", scale=True, encoding="indicators"):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -190,7 +220,18 @@ class VisitRecipeModel(Model, _RecipeParams, DefaultParamsReadable, DefaultParam
 
     def _transform(self, df: DataFrame) -> DataFrame:
         st = self.learned()
-        wide = self.derived_columns(df)
-        assembler = VectorAssembler(inputCols=st["columns"], outputCol=self.getOrDefault(self.featuresCol),
-                                    handleInvalid="keep")
-        return assembler.transform(wide).drop(*st["columns"])
+        out, names, codes = self.derived_columns(df), list(st["columns"]), st.get("codes", {})
+        wide, known = st["wide"] or list(codes), {c: codes[c]["levels"] if codes else st["levels"][c] for c in st["wide"] or codes}
+        if wide:
+            numbers, values = [f"_level_{c}" for c in wide], [f"_value_{c}" for c in wide]
+            for c in wide:  # other levels and nulls get the number after the last
+                text = out.withColumn(f"_text_{c}", F.col(c).cast("string"))
+                out = StringIndexerModel.from_labels(known[c], f"_text_{c}", f"_level_{c}", handleInvalid="keep").transform(text)
+            if codes:
+                means = {c: F.from_json(F.lit(json.dumps(codes[c]["means"])), "array<double>") for c in wide}
+                out = out.withColumns({v: F.get(means[c], F.col(n).cast("int")) for c, n, v in zip(wide, numbers, values)})
+            else:  # the levels' number is known from the columns' metadata, so this reads no rows
+                out = OneHotEncoder(inputCols=numbers, outputCols=values).fit(out).transform(out)
+            names += values
+        assembler = VectorAssembler(inputCols=names, outputCol=self.getOrDefault(self.featuresCol), handleInvalid="keep")
+        return assembler.transform(out).drop(*names, *[f"_{part}_{c}" for c in wide for part in ("text", "level")])

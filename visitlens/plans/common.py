@@ -69,7 +69,7 @@ LABELLED_VISITS_SQL = (f"(SELECT * FROM {PARSED_VISITS_SQL} "
 _SHARED: dict[tuple, DataFrame] = {}
 
 
-def _file_key(spark: SparkSession, path: str) -> tuple:
+def file_key(spark: SparkSession, path: str) -> tuple:
     """(path, length, modification time) of every file under ``path``: changes when the data do."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -91,7 +91,7 @@ def shared_checkpoint(spark: SparkSession, data_dir: str, tables: tuple[str, ...
     checkpoint.  Use for tables that several queries pass over, such as the
     labelled model split or the ordered duration series.
     """
-    key = (spark.sparkContext.applicationId, tuple(_file_key(spark, table_path(data_dir, t)) for t in tables), tag)
+    key = (spark.sparkContext.applicationId, tuple(file_key(spark, table_path(data_dir, t)) for t in tables), tag)
     if key not in _SHARED:
         _SHARED[key] = checkpoint_table(build())
     return _SHARED[key]

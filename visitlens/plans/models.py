@@ -28,7 +28,7 @@ TRAIN_SHARE = 0.75
 
 # Default settings per family for a single holdout fit.
 DEFAULT_PARAMS = {
-    "random_forest": {"trees": 300, "depth": 10, "min_n": 15, "mtry": "onethird"},
+    "random_forest": {"trees": 300, "depth": 8, "min_n": 15, "mtry": "onethird"},
     "boosted_trees": {"trees": 40, "depth": 5, "learn_rate": 0.1, "min_n": 10, "mtry": "all"},
     "mars": {"num_terms": 15, "knots": 10},
     "linear": {"penalty": 0.0},
@@ -69,14 +69,17 @@ def labelled_split(spark: SparkSession, data_dir: str, seed: int = SEED, share:
     return shared_checkpoint(spark, data_dir, ("visits",), ("labelled_split", int(seed), float(share), target), build)
 
 
-def recipe_stage() -> VisitRecipe:
-    return VisitRecipe(numericCols=MODEL_NUMERIC, categoricalCols=MODEL_CATEGORICAL)
+def recipe_stage(family: str = "") -> VisitRecipe:
+    """Preprocessing for a family: trees split on unscaled numbers and level codes, all others get scaled indicators."""
+    trees = family in MD.TREES
+    return VisitRecipe(numericCols=MODEL_NUMERIC, categoricalCols=MODEL_CATEGORICAL, scale=not trees,
+                       encoding="codes" if trees else "indicators")
 
 
 def workflow(family: str, params: dict | None = None, seed: int = SEED) -> Pipeline:
     """Recipe followed by the family's estimator."""
     chosen = dict(DEFAULT_PARAMS.get(family, {}), **(params or {}))
-    return Pipeline(stages=[recipe_stage(), MD.build(family, chosen, seed)])
+    return Pipeline(stages=[recipe_stage(family), MD.build(family, chosen, seed)])
 
 
 def fit_workflow(family: str, train: DataFrame, params: dict | None = None, seed: int = SEED) -> PipelineModel:

@@ -22,12 +22,16 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "visitlens", driver_memory: str = "16g") -> SparkSession:
-    """A local session with AQE on, the UI off and a wall-clock UTC time zone."""
+                  app_name: str = "visitlens", driver_memory: str = "16g", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with AQE on, the UI off and a wall-clock UTC time zone.
+
+    Stored models and registries are found again by sessions with the same ``checkpoint_dir``; it is a
+    temporary folder if not given.
+    """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
                .config("spark.driver.memory", driver_memory)
-               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="visitlens-ckpt-")))
+               .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="visitlens-ckpt-")))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -56,6 +60,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def store_dir(spark: SparkSession) -> str:
+    """The folder for results that later sessions look for: the one that ``spark.checkpoint.dir`` names.
+
+    Spark's own checkpoints lie in a folder below it with a new name in every session.
+    """
+    current = ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or current
+
+
 def checkpoint_table(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
 
