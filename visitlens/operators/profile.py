@@ -3,7 +3,9 @@
 Whole-table profiles are single aggregates followed by an ``unpivot``, so a
 profile of N columns is one scan.  Exact quantiles use Spark's ``percentile``,
 whose buffer is a count per distinct value (bounded by the distinct durations,
-not by the rows); ``percentile_approx`` serves unbounded value sets.
+not by the rows); predictions, which hardly repeat, go through
+:func:`visitlens.operators.ranks.exact_quantiles`; ``percentile_approx`` serves
+groups of any number and size.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitlens.operators.ranks import exact_quantiles
+
 
 def _is_float(dtype) -> bool:
     return isinstance(dtype, (T.DoubleType, T.FloatType))
@@ -139,14 +143,15 @@ def shared_histogram(df: DataFrame, value: str, source: str, max_distinct_for_un
     more than 30 distinct values (1 when that is below 0.1), else 1.  Value x
     falls in bin b = ceil(x/w − 0.5), centred at b·w.
     """
-    pooled = df.agg(F.count(value).alias("_m"), F.count_distinct(value).alias("_d"),
-                    F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    w = F.when(F.col("_d") > max_distinct_for_unit,
-               F.lit(2.0) * (F.col("_q")[1] - F.col("_q")[0]) / F.pow(F.col("_m").cast("double"), F.lit(1.0 / 3.0)))\
-        .otherwise(F.lit(1.0))
-    width = pooled.select(F.when(w < min_width, F.lit(1.0)).otherwise(w).alias("_w"))
+    n, distinct = df.agg(F.count(value), F.approx_count_distinct(value)).first()
+    if distinct <= 2 * max_distinct_for_unit:  # near the limit the estimate doesn't decide
+        distinct = df.agg(F.count_distinct(value)).first()[0]
+    width = 1.0
+    if distinct > max_distinct_for_unit:
+        q1, q3 = exact_quantiles(df, value, [0.25, 0.75])
+        width = 2.0 * (q3 - q1) / n ** (1.0 / 3.0)
+    w = F.lit(width if width >= min_width else 1.0)
     x = F.col(value)
-    binned = attach_scalars(df.filter(x.isNotNull()), width).withColumn(
-        "_b", F.ceil(x / F.col("_w") - F.lit(0.5)))
-    return binned.groupBy(source, "_b", "_w").agg(F.count(F.lit(1)).alias("count"))\
-        .select(source, (F.col("_b") * F.col("_w")).alias("bin_center"), F.col("count").cast("long"))
+    binned = df.filter(x.isNotNull()).groupBy(source, F.ceil(x / w - F.lit(0.5)).alias("_b"))
+    return binned.agg(F.count(F.lit(1)).alias("count"))\
+        .select(source, (F.col("_b") * w).alias("bin_center"), F.col("count").cast("long"))

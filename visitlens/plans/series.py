@@ -124,14 +124,10 @@ def dickey_fuller(series: DataFrame) -> DataFrame:
     if not sd:
         return spark.createDataFrame([(k, None, None)], "lag_order int, statistic double, p_value double")
     scaled = series.select("t", ((F.col("x") - mean) / sd).alias("x"))
-    lagged = SR.with_lags(scaled, "x", k + 1)
-    dx = [F.col("x") - F.col("lag_1")] + [F.col(f"lag_{j}") - F.col(f"lag_{j + 1}") for j in range(1, k + 1)]
-    regressors = [F.lit(1.0), F.col("t") * (2.0 / n) - 1.0, F.col("lag_1")] + dx[1:]
-    design = lagged.filter(F.col("t") >= k + 2).select(F.array(*regressors).alias("X"), dx[0].alias("y"))
     p = k + 3
-    xtx, xty, yy, m = SR.gram_matrix(design, "X", "y", p)
-    if m <= p:
+    if n - k - 1 <= p:
         return spark.createDataFrame([(k, None, None)], "lag_order int, statistic double, p_value double")
+    xtx, xty, yy, m = SR.dickey_fuller_equations(scaled, n, k)
     inv = np.linalg.pinv(xtx)
     beta = inv @ xty
     sse = float(yy - 2 * beta @ xty + beta @ xtx @ beta)
