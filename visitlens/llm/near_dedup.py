@@ -23,6 +23,7 @@ from visitlens.llm.tables import read, small_or_shuffled, staged
 
 BANDS, ROWS = 28, 6  # a pair of similarity 0.85 misses all bands with probability 2e-6
 BLOCK = 50_000  # shingles compared in one task with another block
+TEXTS = 1500  # texts likewise: the comparison holds tables of texts by texts
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +141,18 @@ def spanning_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[label]})[label != np.arange(len(group))]
 
 
+def comparison_blocks(met: DataFrame) -> DataFrame:
+    """Every (``head``, ``id``) of a gathering once for each pair (``i``, ``j``) of blocks that it is compared in.
+
+    A block holds about ``BLOCK`` shingles and ``TEXTS`` texts at most.
+    """
+    blocks = (met.groupBy("head").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK, F.count("*") / TEXTS)).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return (met.join(blocks, "head").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("id", "head", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, bands: int = BANDS, rows: int = ROWS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -161,11 +174,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, bands: i
     buckets = classes.select("id", "n_shingles", F.explode("bands").alias("key"))
     heads = buckets.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = staged(buckets.join(heads, "key").select("head", "id", "n_shingles").distinct(), "gatherings")
-    blocks = (met.groupBy("head").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = (met.join(blocks, "head").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "head", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    placed = comparison_blocks(met)
     involved = small_or_shuffled(met.select("id").distinct())
     sets = full_sets(texts.join(involved, "id", "left_semi"), width).dropDuplicates(["id"])
     links = (placed.join(sets, "id").groupBy("head", "i", "j")

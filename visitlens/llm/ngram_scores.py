@@ -22,6 +22,8 @@ from visitlens.llm.tables import read, staged
 
 START, END = np.uint64(1), np.uint64(2)  # tokens around every text
 PIECE, SHARD = 1_000_000, 8_000_000  # text bytes tallied at once, and text bytes behind each shard
+SPREAD = ("n1", "n2", "n3", "n4", "more")  # words after one, two, three, four and more than two different words
+ARRAYS = {"words": ["key", "total", "once", "twice", "more", "n"], "pairs": ["key", "n"], "large": ["key", "n"], "spread": ["key", "n"]}
 LARGE = 255  # pair counts from here on are kept in an array of their own
 
 
@@ -132,13 +134,15 @@ def train(texts: DataFrame) -> BigramModel:
     def place(group: pd.DataFrame) -> pd.DataFrame:
         word, times = summed(shards.unpacked(group, "keys", np.uint64), shards.unpacked(group, "n", np.uint32))
         shards.save(f"{folder}/spread", int(group["shard"].iloc[0]), {"key": word, "n": times.astype(np.uint32)})
-        return pd.DataFrame([[*counts_of_counts(times), int((times > 2).sum())]], columns=["n1", "n2", "n3", "n4", "more"])
+        return pd.DataFrame([[int(group["shard"].iloc[0]), *counts_of_counts(times), int((times > 2).sum())]], columns=["shard", *SPREAD])
 
     merged = staged(texts.mapInArrow(tally, shards.PACKED).groupBy("shard").applyInPandas(merge, shards.PACKED), "bigram-tallies")
-    totals = np.sum([np.frombuffer(r["n"], np.int64) for r in merged.where("kind = 'totals'").select("n").collect()] or
-                    [np.zeros(7, np.int64)], axis=0)
-    spread = (merged.where("kind = 'spread'").groupBy("shard").applyInPandas(place, "n1 long, n2 long, n3 long, n4 long, more long")
-              .agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n1", "n2", "n3", "n4", "more")]).first())
+    counted = merged.where("kind = 'totals'").select("shard", "n").collect()
+    totals = np.sum([np.frombuffer(r["n"], np.int64) for r in counted] or [np.zeros(7, np.int64)], axis=0)
+    placed = merged.where("kind = 'spread'").groupBy("shard").applyInPandas(place, "shard long, " + ", ".join(f"{c} long" for c in SPREAD)).collect()
+    spread = [sum(r[c] for r in placed) for c in SPREAD]
+    for name, written in (("words", counted), ("pairs", counted), ("large", counted), ("spread", placed)):
+        shards.complete(f"{folder}/{name}", bits, {r["shard"] for r in written}, ARRAYS[name])
     lower = discounts(*spread[:4])
     mass = (lower[1] * spread[0] + lower[2] * spread[1] + lower[3] * spread[4]) / totals[2] if totals[2] else 1.0
     return BigramModel(folder, bits, int(totals[0]), int(totals[1]), int(totals[2]), discounts(*totals[3:].tolist()), lower, float(mass))

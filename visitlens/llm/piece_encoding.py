@@ -150,11 +150,12 @@ def save_dictionary(encoded: DataFrame, table: PieceTable) -> tuple[str, int]:
         symbols = group["symbols"].to_numpy()[order]
         ids, size = spelled(np.concatenate(symbols), np.array([len(s) for s in symbols]), alone, byte_ids, unknown)
         shards.save(folder, int(group["shard"].iloc[0]), {"key": codes[order], "end": np.cumsum(size), "size": size.astype(np.int32), "ids": ids})
-        return pd.DataFrame({"n": [len(codes)]})
+        return pd.DataFrame({"shard": group["shard"].iloc[:1]})
 
     plain = encoded.select(F.replace("word", F.lit(SPACE), F.lit(" ")).alias("word"), "symbols")
-    (plain.mapInArrow(place, "shard long, code long, symbols array<int>").groupBy("shard")
-     .applyInPandas(write, "n long").agg(F.sum("n")).collect())
+    written = (plain.mapInArrow(place, "shard long, code long, symbols array<int>").groupBy("shard")
+               .applyInPandas(write, "shard long").collect())
+    shards.complete(folder, bits, {r["shard"] for r in written}, ["key", "end", "size", "ids"])
     return folder, bits
 
 

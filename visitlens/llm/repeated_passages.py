@@ -148,7 +148,7 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
             order = np.argsort(whole[new])
             shards.save(f"{known.folder}/runs", int(group["shard"].iloc[0]), {
                 "key": whole[new][order], "owner": ids[new][order], "mixed": mixed[order].astype(np.uint8)})
-        return pd.DataFrame({"n": [len(grams)]})
+        return pd.DataFrame({"shard": group["shard"].iloc[:1] if len(grams) else []})
 
     def tally_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in B.pieces(batches, limit=PIECE):
@@ -163,10 +163,12 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
         start = groups(codes)
         first, last = np.minimum.reduceat(ids, start), np.maximum.reduceat(ids, start)
         shards.save(f"{known.folder}/windows", int(group["shard"].iloc[0]), {"key": codes[start][first < last], "owner": first[first < last]})
-        return pd.DataFrame({"n": [len(start)]})
+        return pd.DataFrame({"shard": group["shard"].iloc[:1]})
 
-    for tally, merge in ((tally_runs, merge_runs), (tally_windows, merge_windows)):
-        rows.mapInArrow(tally, shards.PACKED).groupBy("shard").applyInPandas(merge, "n long").agg(F.sum("n")).collect()
+    for kind, tally, merge, names in (("runs", tally_runs, merge_runs, ["key", "owner", "mixed"]),
+                                      ("windows", tally_windows, merge_windows, ["key", "owner"])):
+        written = rows.mapInArrow(tally, shards.PACKED).groupBy("shard").applyInPandas(merge, "shard long").collect()
+        shards.complete(f"{known.folder}/{kind}", known.bits, {r["shard"] for r in written}, names)
     return known
 
 

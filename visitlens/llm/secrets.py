@@ -7,6 +7,7 @@ looks like a live credential.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -51,11 +52,12 @@ def scan(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """Per row: ``id``, ``owner``, ``code`` of the row's text and id, and ``found`` candidates."""
+    """Per row: ``id``, ``owner``, ``code`` of the row's text and id, and ``found`` candidates, their values as hashes only."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())]))
         for batch in B.pieces(batches, text=3):
-            found = [[dict(zip(("kind", "start", "end", "value"), f)) for f in scan(t or "")] for t in batch.column(3).to_pylist()]
+            found = [[{"kind": kind, "start": start, "end": end, "value": hashlib.sha256(value.encode()).hexdigest()}
+                      for kind, start, end, value in scan(t or "")] for t in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, kind)], names=["id", "owner", "code", "found"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"),
@@ -71,7 +73,7 @@ def row_code(id_col: str, text_col: str) -> Column:
 def ownership(candidates: DataFrame) -> DataFrame:
     """Per distinct value: how many documents and how many owners hold it; a null owner counts as one."""
     held = candidates.select("id", "owner", F.explode("found.value").alias("value"))
-    by_owner = (held.groupBy(F.sha2("value", 256).alias("value"), "owner", "id").agg(F.count("*").alias("n"))
+    by_owner = (held.groupBy("value", "owner", "id").agg(F.count("*").alias("n"))
                 .groupBy("value", "owner").agg(F.count("*").alias("documents")))
     return by_owner.groupBy("value").agg(F.sum("documents").alias("documents"), F.count("*").alias("owners"))
 
@@ -89,7 +91,7 @@ def find_secrets(docs: DataFrame, max_owners: int = 4, id_col: str = "doc_id", t
     one = F.struct("span.start", "order", "span.kind", "span.end", "documents", "owners",
                    (F.col("owners") <= max_owners).alias("live"))
     judged = (candidates.where(F.size("found") > 0).dropDuplicates(["code"])
-              .select("code", F.explode("found").alias("span")).withColumn("value", F.sha2("span.value", 256))
+              .select("code", F.explode("found").alias("span")).withColumn("value", F.col("span.value"))
               .withColumn("order", F.array_position(F.lit(list(KINDS)), F.col("span.kind")))
               .join(holders, "value").where((F.col("span.kind") != "key") | (F.col("owners") <= max_owners))
               .groupBy("code").agg(F.sort_array(F.collect_list(one)).alias("spans")))

@@ -84,11 +84,22 @@ def save(folder: str, shard: int, arrays: dict[str, np.ndarray]) -> None:
         os.replace(part, f"{folder}/{name}-{shard}.npy")
 
 
+def complete(folder: str, bits: int, written: set[int], names: list[str]) -> None:
+    """Once the tasks have written the shards that got rows, write all others, without any.
+
+    Files of the tasks that this machine does not see mean that the folder is not shared.
+    """
+    for shard in range(2**bits):
+        if shard not in written:
+            save(folder, shard, {name: np.zeros(0, np.uint64) for name in names})
+        elif not os.path.exists(f"{folder}/{names[0]}-{shard}.npy"):
+            raise FileNotFoundError(f"{folder} is not shared by all machines: shard {shard} was written elsewhere")
+
+
 @lru_cache(maxsize=8192)
 def load(folder: str, shard: int, name: str) -> np.ndarray:
-    """One array of a shard, mapped; empty if the shard got no rows."""
-    path = f"{folder}/{name}-{shard}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
+    """One array of a shard, mapped.  A missing file is an error: shards without rows have files too."""
+    return np.load(f"{folder}/{name}-{shard}.npy", mmap_mode="r")
 
 
 def lookup(folder: str, bits: int, keys: np.ndarray, columns: list[str],
