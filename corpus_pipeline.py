@@ -17,10 +17,15 @@ from visitlens.llm.tables import read, shared_path, small_or_shuffled
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """Only these columns, and the whole rows as ``row``: no other column can clash with what a stage adds."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, null and empty texts among them; repeated rows share their fate."""
     ratios = quality.log_ratios(docs, quality.trusted_documents(spark, data_dir))
-    return quality.judge(docs, ratios).where("kept").select(docs.columns)
+    return quality.judge(with_row(docs, "text"), ratios).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,19 +38,27 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets by a mark; every document stays."""
+    """Replace secrets by a mark; every document stays, those with a null text as they are."""
     return secrets.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents so that sources move towards equal shares, in a global random order."""
-    return mixing.mix(docs, mixing.source_rates(docs)).select(docs.columns)
+    """Repeat documents so that sources move towards equal shares, in a global random order.
+
+    A null source is one of its own.  Rows that repeat an id are drawn alike.
+    """
+    return mixing.mix(with_row(docs, "doc_id", "source"), mixing.source_rates(docs)).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the piece ids of every text."""
-    encoded = piece_encoding.encode(docs, pieces.read_pieces(pieces.default_model()))
-    return encoded.withColumn("n_pieces", F.size("ids"))
+    """Add the piece ids of every text as ``ids``, none for a null or empty one, and their number as ``n_pieces``.
+
+    If the documents have columns of these names, the new ones end in an underscore.
+    """
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    encoded = piece_encoding.encode(plain, pieces.read_pieces(pieces.default_model()), text_col=f"c{docs.columns.index('text')}")
+    free = lambda name: name if name not in docs.columns else free(f"{name}_")
+    return encoded.withColumn("n", F.size("ids")).toDF(*docs.columns, free("ids"), free("n_pieces"))
 
 
 STAGES: list[tuple[str, Stage]] = [
