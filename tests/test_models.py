@@ -18,12 +18,13 @@ from visitlens.plans import tuning as TU
 
 
 @pytest.mark.parametrize("kind,act", [("mlp", "relu"), ("mlp", "tanh"), ("gated", "gelu"), ("encoder", "gelu"),
-                                      ("encoder", "relu")])
+                                      ("encoder", "relu"), ("min_lstm", "relu"), ("sequence", "relu")])
 def test_backward_matches_finite_differences(kind, act):
     rng = np.random.default_rng(0)
-    spec = NN.Spec(kind, 5, [6, 4] if kind == "mlp" else [6], layers=2, activation=act)
+    steps = 4 if kind in ("min_lstm", "sequence") else 1
+    spec = NN.Spec(kind, 5, [6, 4] if kind == "mlp" else [6], layers=2, activation=act, steps=steps)
     w = spec.init(1) + rng.normal(0, 0.1, spec.size)
-    X, y = rng.normal(size=(7, 5)), rng.normal(size=7)
+    X, y = rng.normal(size=(7, 5 * steps)), rng.normal(size=7)
 
     def loss(vec):
         pred, _ = NN.forward(spec, spec.unflatten(vec), X)

@@ -6,12 +6,16 @@ import json
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from visitlens.operators import sequence as SQ
+from visitlens.operators.occupancy import occupancy_sweep
+from visitlens.operators.visits import keep_recomputable
 from visitlens.plans import ingest as IN
 from visitlens.plans import models as MO
+from visitlens.plans.common import checked_in_visits
 from visitlens.plans import search as SE
 from visitlens.plans import tuning as TU
 
@@ -53,6 +57,32 @@ def test_sequence_regression_beats_mean(spark, mid_dir):
     assert r["rmse"] <= 0.97 * r["base"]
 
 
+def test_whole_blocks_joins_blocks_across_batches():
+    rows = pd.DataFrame({"_block": [3, 3, 3, 1, 1, 7], "t": range(6)})
+    got = list(SQ.whole_blocks(iter([rows[:2], rows[2:2], rows[2:5], rows[5:]])))
+    assert [b["t"].tolist() for b in got] == [[0, 1, 2], [3, 4], [5]]
+
+
+@pytest.mark.parametrize("layers", [1, 2])
+def test_occupancy_from_preceding_visits(spark, mid_dir, layers):
+    got = MO.occupancy_sequence_regression(spark, mid_dir, layers=layers).toPandas().set_index("visit_id")
+    kept = keep_recomputable(checked_in_visits(spark, mid_dir))
+    truth = occupancy_sweep(kept).select("visit_id", "occupancy").toPandas().set_index("visit_id")["occupancy"]
+    order = kept.select("in_date", "in_sec", "visit_id").toPandas().sort_values(["in_date", "in_sec", "visit_id"])["visit_id"]
+    cut = int(0.75 * len(order))
+    assert sorted(got.index) == sorted(order[cut:])
+    assert (got["occupancy"] == truth[got.index]).all() and np.isfinite(got["prediction"]).all()
+    error = lambda prediction: ((got["occupancy"] - prediction) ** 2).mean() ** 0.5
+    assert error(got["prediction"]) <= 0.8 * error(truth[order[29:cut]].mean())
+
+
+def test_occupancy_windows_longer_than_the_training_part(spark, small_dir):
+    n = keep_recomputable(checked_in_visits(spark, small_dir)).count()
+    got = MO.occupancy_sequence_regression(spark, small_dir, length=n - 1).toPandas()
+    assert len(got) == 2 and np.isfinite(got["prediction"]).all()
+    assert MO.occupancy_sequence_regression(spark, small_dir, length=n + 1).count() == 0
+
+
 def test_learning_curves_flag_the_best_epoch(spark, small_dir):
     got = SE.learning_curves(spark, small_dir, {"epochs": 4, "hidden": [8]}).toPandas()
     assert list(got["epoch"]) == [1, 2, 3, 4]

@@ -16,6 +16,10 @@ Networks (x: prepared predictors; the label is standardised inside the model):
 * ``sequence``: a minimal GRU over ``steps`` time steps,
   ``h_t = (1 − z_t)·h_(t−1) + z_t·g(W_h x_t)`` with ``z_t = σ(W_z x_t)``, inputs
   clamped to ±1e6, predicting from the last state.
+* ``min_lstm``: ``layers`` minimal LSTM layers over ``steps`` time steps,
+  ``h_t = (f_t·h_(t−1) + i_t·c_t) / (f_t + i_t)`` from ``h_0 = 0``, where the gates
+  ``f = σ(W_f x_t)`` and ``i = σ(W_i x_t)`` and the candidate ``c = g(W_c x_t)`` see only
+  the layer's input, so all steps of a layer share three matrix products.
 * ``encoder``: a single projected token scaled by √d, ``layers`` post-norm
   encoder blocks (self-attention over one token reduces to its value and output
   projections; then a feed-forward layer), each with a residual and layer
@@ -45,6 +49,9 @@ from visitlens.operators.partials import batches_xy, sum_partials
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 
 
+GATES = ("f", "i", "c")  # forget gate, input gate and candidate of a minimal LSTM layer
+
+
 # ---------------------------------------------------------------- numerics
 
 def _sigmoid(v):
@@ -86,6 +93,38 @@ def _layer_norm_back(dy, g, cache):
     return dx, (dy * xh).sum(0), dy.sum(0)
 
 
+def _min_lstm(x, p: dict, layer: int):
+    """States (rows, steps, width) of one layer, and what its gradient needs."""
+    u, v, c = (x @ p[f"W{g}{layer}"] + p[f"b{g}{layer}"] for g in GATES)
+    # f / (f + i) from the gates' logarithms, which stays defined where both gates underflow.
+    keep = _sigmoid(np.logaddexp(0, -v) - np.logaddexp(0, -u))
+    cand = np.where(c >= 0, c + 0.5, _sigmoid(c))
+    out, h = np.empty_like(cand), np.zeros_like(cand[:, 0])
+    for t in range(x.shape[1]):
+        h = keep[:, t] * h + (1 - keep[:, t]) * cand[:, t]
+        out[:, t] = h
+    return out, (x, u, v, c, keep, cand, out)
+
+
+def _min_lstm_back(dout, p: dict, layer: int, cache) -> tuple[np.ndarray, dict]:
+    """Gradients of the layer's input and weights, given those of its states."""
+    x, u, v, c, keep, cand, out = cache
+    dstate, dh = np.empty_like(dout), np.zeros_like(dout[:, 0])
+    for t in reversed(range(x.shape[1])):
+        dh = dh + dout[:, t]
+        dstate[:, t] = dh
+        dh = dh * keep[:, t]
+    before = np.concatenate([np.zeros_like(out[:, :1]), out[:, :-1]], axis=1)
+    dratio = dstate * (before - cand) * keep * (1 - keep)
+    sc = _sigmoid(c)
+    dgates = (dratio * _sigmoid(-u), -dratio * _sigmoid(-v), dstate * (1 - keep) * np.where(c >= 0, 1.0, sc * (1 - sc)))
+    g, dx, flat = {}, 0.0, x.reshape(-1, x.shape[2])
+    for name, d in zip(GATES, dgates):
+        g[f"W{name}{layer}"], g[f"b{name}{layer}"] = flat.T @ d.reshape(-1, d.shape[2]), d.sum((0, 1))
+        dx = dx + d @ p[f"W{name}{layer}"].T
+    return dx, g
+
+
 @dataclass
 class Spec:
     kind: str
@@ -113,6 +152,12 @@ class Spec:
             w = self.hidden[0]
             s["Wz"], s["bz"], s["Wh"], s["bh"] = (d, w), (w,), (d, w), (w,)
             d = w
+        elif self.kind == "min_lstm":
+            w = self.hidden[0]
+            for i in range(self.layers):
+                for gate in GATES:
+                    s[f"W{gate}{i}"], s[f"b{gate}{i}"] = (d, w), (w,)
+                d = w
         elif self.kind == "encoder":
             w = self.hidden[0]
             s["Win"], s["bin"] = (d, w), (w,)
@@ -181,6 +226,12 @@ def forward(spec: Spec, p: dict, X: np.ndarray, rng=None):
             cand = np.where(v >= 0, v + 0.5, _sigmoid(v))
             cache.append((xs[:, t], h, v, gate, cand))
             h = (1 - gate) * h + gate * cand
+    elif spec.kind == "min_lstm":
+        xs = np.clip(X, -1e6, 1e6).reshape(len(X), spec.steps, spec.inputs)
+        for i in range(spec.layers):
+            xs, kept = _min_lstm(xs, p, i)
+            cache.append(kept)
+        h = xs[:, -1]
     elif spec.kind == "gated":
         z = X @ p["Win"] + p["bin"]
         h = _act(a, z)
@@ -236,6 +287,12 @@ def backward(spec: Spec, p: dict, cache, dout: np.ndarray) -> dict:
             g["Wh"] += xt.T @ dv
             g["bh"] += dv.sum(0)
             dh = dh * (1 - gate)
+    elif spec.kind == "min_lstm":
+        dxs = np.zeros((len(dh), spec.steps, spec.hidden[0]))
+        dxs[:, -1] = dh
+        for i in reversed(range(spec.layers)):
+            dxs, grads = _min_lstm_back(dxs, p, i, layers[i])
+            g.update(grads)
     elif spec.kind == "gated":
         for i in reversed(range(spec.layers)):
             hin, u, v, gate, cand = layers[i + 1]

@@ -11,6 +11,7 @@ from the checkpoint, not from the raw export.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -132,10 +133,55 @@ SEQUENCE_FEATURES = ["check_in_hour", "check_in_minute", "course_code_by_thousan
 SEQUENCE_PARAMS = {"hidden": [32], "epochs": 12, "learn_rate": 3e-3, "batch": 128, "decay": 1e-5, "clip": 1.0}
 
 
-def sequence_steps(spark: SparkSession, data_dir: str, length: int = 30, share: float = TRAIN_SHARE):
-    """The ordered step table (predictors imputed and scaled by training-position statistics),
-    the cut position, and the label's training mean and sd."""
+def window_steps(series: DataFrame, features: list[str], length: int, share: float = TRAIN_SHARE, as_is: tuple[str, ...] = ()):
+    """An ordered series (``t``, ``visit_id``, ``label``, predictors) cut into blocks that hold whole windows.
+
+    ``features`` are imputed and scaled by statistics of the training positions, the first ``share``
+    of all; columns ``as_is`` stay.  Returns the blocks, the last training position, and mean and
+    standard deviation of the labels of training windows, or None where there is no such window.
+    """
     from visitlens.operators import sequence as SQ
+
+    series = checkpoint_table(series)
+    cut = int(series.count() * share)
+    train_rows = series.filter(F.col("t") <= cut)
+    stats = train_rows.agg(*[F.avg(c).alias(f"m_{c}") for c in features],
+                           *[F.stddev_samp(c).alias(f"s_{c}") for c in features]).first()
+    label = train_rows.filter((F.col("t") >= length) & F.col("label").isNotNull())\
+        .agg(F.avg("label").alias("m"), F.stddev_pop("label").alias("s")).first()
+    prepared = series.select("t", "visit_id", "label", *as_is, *[
+        ((F.coalesce(F.col(c), F.lit(stats[f"m_{c}"] or 0.0)) - F.lit(stats[f"m_{c}"] or 0.0))
+         / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in features])
+    steps = checkpoint_table(SQ.blocked_steps(prepared, length, block_rows=max(SQ.BLOCK_ROWS, 10 * length)))
+    return steps, cut, None if label["m"] is None else (float(label["m"]), float(label["s"] or 1.0))
+
+
+def window_predictions(steps: DataFrame, cut: int, label_stats: tuple[float, float] | None, spec, settings: dict,
+                       features: list[str], seed: int = SEED, derive=None) -> DataFrame:
+    """``visit_id``, ``label``, ``prediction`` of every labelled window after ``cut``, from a network fitted on those before.
+
+    Without a window to fit on, every prediction is 0.
+    """
+    from visitlens.operators import neural as NN
+    from visitlens.operators import sequence as SQ
+
+    cfg = NN.TrainConfig(settings["epochs"], settings["learn_rate"], settings["batch"], settings["decay"], seed, settings["clip"])
+    weights, (y_mean, y_sd) = spec.init(seed), label_stats or (0.0, 0.0)
+    if label_stats:
+        reader = SQ.window_reader(features, "label", spec.steps, lambda end_t, y: end_t <= cut, derive=derive)
+        weights, y_mean, y_sd, _ = NN.train(spec, cfg, steps, reader=reader, label_stats=label_stats)
+    later = SQ.window_reader(features, "label", spec.steps, lambda end_t, y: end_t > cut, key="visit_id", derive=derive)
+
+    def predict(batches):
+        p = spec.unflatten(weights)
+        for X, y, ids in later(batches):
+            yield pd.DataFrame({"visit_id": ids.astype("int64"), "label": y, "prediction": NN.forward(spec, p, X)[0] * y_sd + y_mean})
+
+    return steps.mapInPandas(predict, "visit_id long, label double, prediction double")
+
+
+def sequence_steps(spark: SparkSession, data_dir: str, length: int = 30, share: float = TRAIN_SHARE):
+    """:func:`window_steps` of visit durations in check-in order."""
     from visitlens.operators.recipe import _num
     from visitlens.operators.series import series_positions
     from visitlens.plans.common import checked_in_visits
@@ -143,24 +189,9 @@ def sequence_steps(spark: SparkSession, data_dir: str, length: int = 30, share:
     visits = checked_in_visits(spark, data_dir).withColumns({
         "check_in_hour": F.floor(F.col("in_sec") / 3600).cast("double"),
         "check_in_minute": F.floor((F.col("in_sec") % 3600) / 60).cast("double")})
-    pos = series_positions(visits).select("t", "visit_id", F.col("duration").alias("label"),
-                                          *[_num(c).alias(c) for c in SEQUENCE_FEATURES])
-    pos = checkpoint_table(pos)
-    n = pos.count()
-    cut = int(n * share)
-    train_rows = pos.filter(F.col("t") <= cut)
-    stats = train_rows.agg(*[F.avg(c).alias(f"m_{c}") for c in SEQUENCE_FEATURES],
-                           *[F.stddev_samp(c).alias(f"s_{c}") for c in SEQUENCE_FEATURES]).first()
-    label = pos.filter((F.col("t") <= cut) & (F.col("t") >= length) & F.col("label").isNotNull())\
-        .agg(F.avg("label").alias("m"), F.stddev_pop("label").alias("s")).first()
-    prepared = pos.select("t", "visit_id", "label", *[
-        ((F.coalesce(F.col(c), F.lit(stats[f"m_{c}"] or 0.0)) - F.lit(stats[f"m_{c}"] or 0.0))
-         / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in SEQUENCE_FEATURES])
-    # Blocks sized for about two per core, never shorter than fifty windows.
-    cores = spark.sparkContext.defaultParallelism
-    block_rows = max(50 * length, -(-n // (2 * cores)))
-    steps = checkpoint_table(SQ.blocked_steps(prepared, length, block_rows=block_rows))
-    return steps, cut, (float(label["m"]), float(label["s"] or 1.0))
+    series = series_positions(visits).select("t", "visit_id", F.col("duration").alias("label"),
+                                             *[_num(c).alias(c) for c in SEQUENCE_FEATURES])
+    return window_steps(series, SEQUENCE_FEATURES, length, share)
 
 
 def sequence_regression(spark: SparkSession, data_dir: str, length: int = 30, params: dict | None = None,
@@ -170,26 +201,52 @@ def sequence_regression(spark: SparkSession, data_dir: str, length: int = 30, pa
     Windows ending in the first 75% of positions train a minimal GRU; every
     later window with a label is predicted.  Returns end_visit_id, prediction.
     """
-    from visitlens.operators import neural as NN
-    from visitlens.operators import sequence as SQ
+    from visitlens.operators.neural import Spec
 
-    cfg_params = dict(SEQUENCE_PARAMS, **(params or {}))
+    settings = dict(SEQUENCE_PARAMS, **(params or {}))
     steps, cut, label_stats = sequence_steps(spark, data_dir, length)
-    spec = NN.Spec("sequence", len(SEQUENCE_FEATURES), list(cfg_params["hidden"]), steps=length)
-    cfg = NN.TrainConfig(cfg_params["epochs"], cfg_params["learn_rate"], cfg_params["batch"], cfg_params["decay"],
-                         seed, cfg_params["clip"])
-    reader = SQ.window_reader(SEQUENCE_FEATURES, "label", length, lambda end_t, y: end_t <= cut)
-    weights, y_mean, y_sd, _ = NN.train(spec, cfg, steps, reader=reader, label_stats=label_stats)
-    test_reader = SQ.window_reader(SEQUENCE_FEATURES, "label", length, lambda end_t, y: end_t > cut,
-                                   key="visit_id")
+    spec = Spec("sequence", len(SEQUENCE_FEATURES), list(settings["hidden"]), steps=length)
+    found = window_predictions(steps, cut, label_stats, spec, settings, SEQUENCE_FEATURES, seed)
+    return found.select(F.col("visit_id").alias("end_visit_id"), "prediction")
 
-    def predict(batches):
-        p = spec.unflatten(weights)
-        for X, _y, ids in test_reader(batches):
-            yield pd.DataFrame({"end_visit_id": ids.astype("int64"),
-                                "prediction": NN.forward(spec, p, X)[0] * y_sd + y_mean})
 
-    return steps.mapInPandas(predict, "end_visit_id long, prediction double")
+ARRIVAL_FEATURES = ["hour", "weekday", "semester_week"]
+ARRIVAL_PARAMS = {"hidden": [24], "epochs": 12, "learn_rate": 5e-3, "batch": 128, "decay": 1e-5, "clip": 1.0}
+
+
+def arrival_steps(windows: np.ndarray) -> np.ndarray:
+    """Replace each step's clock, the first column, by how long before the window's last check-in it was.
+
+    The minutes come twice: as a logarithm, which tells a quiet night from a quiet hour, and as a
+    share that fades within hours, as the chance does that the visitor is still there.
+    """
+    minutes = (windows[:, -1:, :1] - windows[:, :, :1]) / 60
+    return np.concatenate([np.log1p(minutes) / 4, np.exp(-minutes / 60), windows[:, :, 1:]], axis=2)
+
+
+def occupancy_sequence_regression(spark: SparkSession, data_dir: str, length: int = 30, layers: int = 1,
+                                  params: dict | None = None, seed: int = SEED) -> DataFrame:
+    """People present at a check-in, predicted from the ``length`` check-ins that lead up to it by a minimal LSTM.
+
+    Check-outs serve only to count the true ``occupancy``.  Windows that end in the first 75% of
+    visits train ``layers`` stacked layers; every later visit with a full window is predicted.
+    """
+    from visitlens.operators.neural import Spec
+    from visitlens.operators.series import series_positions
+    from visitlens.operators.visits import keep_recomputable
+    from visitlens.plans.common import checked_in_visits
+
+    settings = dict(ARRIVAL_PARAMS, **(params or {}))
+    visits = keep_recomputable(checked_in_visits(spark, data_dir))
+    people = occupancy_sweep(visits).select("visit_id", F.col("occupancy").cast("double").alias("label"))
+    series = series_positions(visits).select(
+        "t", "visit_id", (F.unix_date("in_date").cast("double") * 86400 + F.col("in_sec")).alias("clock"),
+        (F.col("in_sec") / 3600).alias("hour"), F.weekday("in_date").cast("double").alias("weekday"),
+        F.col("semester_week").cast("double").alias("semester_week")).join(people, "visit_id")
+    steps, cut, label_stats = window_steps(series, ARRIVAL_FEATURES, length, as_is=("clock",))
+    spec = Spec("min_lstm", len(ARRIVAL_FEATURES) + 2, list(settings["hidden"]), layers, steps=length)
+    found = window_predictions(steps, cut, label_stats, spec, settings, ["clock", *ARRIVAL_FEATURES], seed, arrival_steps)
+    return found.select("visit_id", F.col("label").cast("long").alias("occupancy"), "prediction")
 
 
 def occupancy_regression(spark: SparkSession, data_dir: str, family: str = "boosted_trees",
