@@ -3,7 +3,8 @@
 Pieces never run across the start of a blank run or a line end, so a text falls into words that are
 encoded independently.  The substrings of every distinct word are joined to the piece table; the
 matches of a word are the edges of its lattice, and a higher-order fold over them finds its pieces:
-the best-scoring path for unigram tables, or merges in order of score for byte-pair tables.  The
+the best-scoring path for unigram tables, or merges in order of score for byte-pair tables.  Words
+of more than ``LONG`` characters are folded by a queue instead, with the same result.  The
 finished dictionary is memory-mapped to write out whole documents.
 """
 
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import bytetext as B
-from visitlens.llm import shards
+from visitlens.llm import long_words, shards
 from visitlens.llm.columns import let
 from visitlens.llm.pieces import SPACE, PieceTable, default_model, read_pieces
 from visitlens.llm.tables import read, staged
 
 WORDS = 100_000  # dictionary words in one shard
+LONG = 200  # characters from which on a word's lattice isn't spelled out in rows
 UNKNOWN_PENALTY = 10.0  # how much worse than the worst piece a character without one scores
 
 
@@ -103,6 +105,20 @@ def best_spans(n: Column, edges: Column, unknown_cost: float) -> Column:
         lambda state, i: back(state, i, best)))
 
 
+def encode_long_words(words: DataFrame, table: PieceTable, unigram: bool, unknown_cost: float) -> DataFrame:
+    """:func:`encode_words` for words of any length, one at a time."""
+    ids, cost = {piece: i for i, piece, _ in table.rows}, {piece: -score for _, piece, score in table.rows}
+    longest = max(map(len, ids), default=1)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for word in batch["word"]:
+                ends = long_words.best_ends(word, cost, longest, unknown_cost) if unigram else long_words.merged_ends(word, cost)
+                yield pd.DataFrame({"word": [word], "symbols": [long_words.symbols(word, ends, ids)]})
+
+    return words.select("word").mapInPandas(run, "word string, symbols array<int>")
+
+
 def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) -> DataFrame:
     """(``word``, ``symbols``): the ids of a word's pieces; a character by itself is -1 minus its code point."""
     worst = max((-score for _, _, score in table.rows), default=0.0) + UNKNOWN_PENALTY
@@ -113,7 +129,8 @@ def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) ->
         alone = -1 - F.ascii(F.substring("word", span["start"] + 1, F.lit(1)))
         return F.when(span["end"] - span["start"] == 1, alone).otherwise(F.get(piece, 0)["id"])
 
-    return lattice(words, table, unigram).select("word", F.transform(spans, symbol).alias("symbols"))
+    usual = lattice(words.where(F.length("word") <= LONG), table, unigram).select("word", F.transform(spans, symbol).alias("symbols"))
+    return usual.unionByName(encode_long_words(words.where(F.length("word") > LONG), table, unigram, worst))
 
 
 def spelled(symbols: np.ndarray, size: np.ndarray, alone: dict[int, list[int]], byte_ids: list[int],
@@ -179,7 +196,8 @@ def encode(docs: DataFrame, table: PieceTable, unigram: bool = False, text_col:
     text like any other.  A text that holds the blank mark itself is read as if it held a space.
     """
     text = F.replace(F.col(text_col).cast("string"), F.lit(SPACE), F.lit(" "))
-    folder, bits = save_dictionary(encode_words(distinct_words(docs, text), table, unigram), table)
+    words = staged(distinct_words(docs, text), "words")
+    folder, bits = save_dictionary(encode_words(words, table, unigram), table)
     place = len(docs.columns)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
