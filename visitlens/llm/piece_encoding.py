@@ -29,6 +29,10 @@ LONG = 200  # characters from which on a word's lattice isn't spelled out in row
 UNKNOWN_PENALTY = 10.0  # how much worse than the worst piece a character without one scores
 
 
+def unknown_cost(table: PieceTable) -> float:
+    return max((-score for _, _, score in table.rows), default=0.0) + UNKNOWN_PENALTY
+
+
 def text_words(text: Column) -> Column:
     """A text's words as the piece table writes them: blanks lead, a line end stands alone."""
     marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
@@ -48,16 +52,18 @@ def lattice(words: DataFrame, table: PieceTable, singles: bool) -> DataFrame:
     else only the first one has, which keeps words without longer pieces.  The code, a hash,
     goes first in the grouping because numbers sort faster than words with long common beginnings;
     substrings meet pieces by hash for the same reason.  No substring is tried that is longer than
-    the longest piece with its first two characters.
+    the longest piece with its first two characters.  A word of more than ``LONG`` characters
+    keeps only its first one.
     """
     pieces = words.sparkSession.createDataFrame(pd.DataFrame(table.rows, columns=["id", "piece", "score"]),
                                                 "id int, piece string, score double")
     begins = pieces.groupBy(F.substring("piece", 1, 2).alias("begin")).agg(F.max(F.length("piece")).alias("longest"))
-    starts = (words.select("code", "word", F.length("word").alias("n"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    starts = (words.select("code", "word", F.length("word").alias("n"),
+                           F.explode(F.sequence(F.lit(0), F.when(F.length("word") <= LONG, F.length("word") - 1).otherwise(0))).alias("start"))
               .withColumn("begin", F.xxhash64(F.substring("word", F.col("start") + 1, F.lit(2))))
               .join(F.broadcast(begins.withColumn("begin", F.xxhash64("begin"))), "begin", "left")
               .where("longest > 1 or start = 0" if not singles else "true"))
-    reach = F.least(F.col("n"), F.col("start") + F.coalesce("longest", F.lit(1)))
+    reach = F.when(F.col("n") > LONG, 1).otherwise(F.least(F.col("n"), F.col("start") + F.coalesce("longest", F.lit(1))))
     spans = starts.select("code", "word", "n", "start", F.explode(F.sequence(F.col("start") + 1, reach)).alias("end"))
     matched = (spans.withColumn("piece", F.xxhash64(F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))))
                .join(F.broadcast(pieces.withColumn("piece", F.xxhash64("piece"))), "piece", "left")
@@ -105,32 +111,36 @@ def best_spans(n: Column, edges: Column, unknown_cost: float) -> Column:
         lambda state, i: back(state, i, best)))
 
 
-def encode_long_words(words: DataFrame, table: PieceTable, unigram: bool, unknown_cost: float) -> DataFrame:
-    """:func:`encode_words` for words of any length, one at a time."""
+def fold_words(words: DataFrame, table: PieceTable, unigram: bool) -> DataFrame:
+    """:func:`encode_words` up to ``LONG`` characters; longer words have no symbols yet."""
+    spans = best_spans(F.col("n"), F.col("edges"), unknown_cost(table)) if unigram else merged_spans(F.col("n"), F.col("edges"))
+
+    def symbol(span: Column) -> Column:
+        piece = F.filter("edges", lambda e: (e["start"] == span["start"]) & (e["end"] == span["end"]))
+        alone = -1 - F.ascii(F.substring("word", span["start"] + 1, F.lit(1)))
+        return F.when(span["end"] - span["start"] == 1, alone).otherwise(F.get(piece, 0)["id"])
+
+    return lattice(words, table, unigram).select("word", F.when(F.col("n") <= LONG, F.transform(spans, symbol)).alias("symbols"))
+
+
+def with_long_words(folded: DataFrame, table: PieceTable, unigram: bool) -> DataFrame:
+    """The stored result of :func:`fold_words` with the symbols of long words, found one word at a time."""
     ids, cost = {piece: i for i, piece, _ in table.rows}, {piece: -score for _, piece, score in table.rows}
-    longest = max(map(len, ids), default=1)
+    longest, unknown = max(map(len, ids), default=1), unknown_cost(table)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for word in batch["word"]:
-                ends = long_words.best_ends(word, cost, longest, unknown_cost) if unigram else long_words.merged_ends(word, cost)
+                ends = long_words.best_ends(word, cost, longest, unknown) if unigram else long_words.merged_ends(word, cost)
                 yield pd.DataFrame({"word": [word], "symbols": [long_words.symbols(word, ends, ids)]})
 
-    return words.select("word").mapInPandas(run, "word string, symbols array<int>")
+    late = folded.where("symbols is null").select("word").mapInPandas(run, "word string, symbols array<int>")
+    return folded.where("symbols is not null").unionByName(late)
 
 
 def encode_words(words: DataFrame, table: PieceTable, unigram: bool = False) -> DataFrame:
     """(``word``, ``symbols``): the ids of a word's pieces; a character by itself is -1 minus its code point."""
-    worst = max((-score for _, _, score in table.rows), default=0.0) + UNKNOWN_PENALTY
-    spans = best_spans(F.col("n"), F.col("edges"), worst) if unigram else merged_spans(F.col("n"), F.col("edges"))
-
-    def symbol(span: Column) -> Column:
-        piece = F.filter("edges", lambda e: (e["start"] == span["start"]) & (e["end"] == span["end"]))
-        alone = -1 - F.ascii(F.substring("word", span["start"] + 1, F.lit(1)))
-        return F.when(span["end"] - span["start"] == 1, alone).otherwise(F.get(piece, 0)["id"])
-
-    usual = lattice(words.where(F.length("word") <= LONG), table, unigram).select("word", F.transform(spans, symbol).alias("symbols"))
-    return usual.unionByName(encode_long_words(words.where(F.length("word") > LONG), table, unigram, worst))
+    return with_long_words(staged(fold_words(words, table, unigram), "word-pieces"), table, unigram)
 
 
 def spelled(symbols: np.ndarray, size: np.ndarray, alone: dict[int, list[int]], byte_ids: list[int],
@@ -146,11 +156,9 @@ def spelled(symbols: np.ndarray, size: np.ndarray, alone: dict[int, list[int]],
     return np.concatenate([np.array(i, np.int32) for i in ids])[np.repeat(start[which], n) + step], per_word
 
 
-def save_dictionary(encoded: DataFrame, table: PieceTable) -> tuple[str, int]:
+def save_dictionary(encoded: DataFrame, n_words: int, table: PieceTable) -> tuple[str, int]:
     """Write word codes and ids as shards; returns their folder and the leading bits that name a shard."""
-    spark = encoded.sparkSession
-    encoded = staged(encoded, "word-pieces")
-    folder, bits = shards.mapped_folder(spark, "word-shards"), shards.shard_bits(encoded.count(), WORDS)
+    folder, bits = shards.mapped_folder(encoded.sparkSession, "word-shards"), shards.shard_bits(n_words, WORDS)
     alone = {ord(piece): [i] for i, piece, _ in table.rows if len(piece) == 1}
     byte_ids, unknown = table.byte_ids, table.unknown_id
 
@@ -196,8 +204,8 @@ def encode(docs: DataFrame, table: PieceTable, unigram: bool = False, text_col:
     text like any other.  A text that holds the blank mark itself is read as if it held a space.
     """
     text = F.replace(F.col(text_col).cast("string"), F.lit(SPACE), F.lit(" "))
-    words = staged(distinct_words(docs, text), "words")
-    folder, bits = save_dictionary(encode_words(words, table, unigram), table)
+    folded = staged(fold_words(distinct_words(docs, text), table, unigram), "word-pieces")
+    folder, bits = save_dictionary(with_long_words(folded, table, unigram), folded.count(), table)
     place = len(docs.columns)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
