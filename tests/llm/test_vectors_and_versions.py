@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,13 @@ def test_negatives_equal_brute_force(spark, rows, monkeypatch):
     assert hard_negatives.hard_negatives(rows, rows.where("false")).count() == 0
 
 
+def test_pairs_scored_at_once_do_not_grow_with_the_batches():
+    batches = [pa.RecordBatch.from_pydict({"id": range(start, start + n)}) for start, n in ((0, 1000), (1000, 3), (1003, 5))]
+    cut = [*hard_negatives.tiles(iter(batches), 128)]
+    assert max(t.num_rows for t in cut) == 128
+    assert [i for t in cut for i in t["id"].to_pylist()] == [*range(1008)]
+
+
 def test_segment_bounds_hold_every_inner_product():
     some = np.random.default_rng(5).integers(-50, 50, (40, 16)).astype(float)
     facts = hard_negatives.summaries(some)

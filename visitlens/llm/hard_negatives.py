@@ -10,6 +10,7 @@ are sized by memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,11 +22,18 @@ from visitlens.llm.tables import staged
 from visitlens.llm.vectors import loaded, matrix, on_grid, saved, tables, whole
 
 LEVELS = (1, 4, 16)  # segments of a vector
-TILE = 4096  # rows scored at a time
-ASKED, STORED = 16_384, 524_288  # most anchors and rows that one task holds
+TILE, STRIP = 4096, 128  # rows, and anchors, whose pairs are scored at a time
+ASKED, STORED = 16_384, 131_072  # most anchors and rows that one task holds
 FEW = 0.02  # share of pairs under which they are scored one by one
 
 
+def tiles(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """A task's rows in tables of at most ``most`` rows, however long its batches are."""
+    for table in tables(batches, most):
+        for start in range(0, table.num_rows, most):
+            yield table.slice(start, most)
+
+
 def summaries(vectors: np.ndarray) -> dict[str, np.ndarray]:
     """Means and deviations of the segments of every level, scaled so that their products add up to inner products."""
     out = {}
@@ -87,8 +95,8 @@ def ranked(stored: DataFrame, asked: DataFrame, k: int, same_label: bool) -> Dat
     ``stored`` has ``id``, ``label`` and ``vector``; ``asked`` also has ``low`` and ``high``, equally many
     bounds for every anchor.  Rows count if their label equals the anchor's, or differs from it.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables(batches, TILE):
+    def pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+        for table in tiles(batches, most):
             vectors = matrix(table["vector"]).astype(float)
             vectors = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % LEVELS[-1])))
             windows = {c: matrix(table[c]) for c in ("low", "high") if c in table.column_names}
@@ -97,7 +105,8 @@ def ranked(stored: DataFrame, asked: DataFrame, k: int, same_label: bool) -> Dat
                                              names=["first", "n", "chunk"])
 
     schema = "first long, n long, chunk binary"
-    rows, anchors = (staged(df.mapInArrow(pack, schema), name) for df, name in ((stored, "packed-rows"), (asked, "packed-anchors")))
+    rows, anchors = (staged(df.mapInArrow(partial(pack, most=most), schema), name)
+                     for df, most, name in ((stored, TILE, "packed-rows"), (asked, STRIP, "packed-anchors")))
     spread = stored.sparkSession.sparkContext.defaultParallelism
     count = lambda df, most, least: max(-(-(df.agg(F.sum("n")).first()[0] or 0) // most), least)
     blocks, parts = count(rows, STORED, spread), count(anchors, ASKED, 1)
@@ -107,15 +116,16 @@ def ranked(stored: DataFrame, asked: DataFrame, k: int, same_label: bool) -> Dat
     anchors = anchors.select("chunk", place(parts).alias("part"), every(blocks).alias("block"))
 
     def search(anchors: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for one in map(loaded, anchors["chunk"]):
-            best = Best(one["low"], one["high"], k)
-            for some in map(loaded, rows["chunk"]):
+        out, strips = [], [*map(loaded, anchors["chunk"])]
+        bests = [Best(one["low"], one["high"], k) for one in strips]
+        for some in map(loaded, rows["chunk"]):
+            for one, best in zip(strips, bests):
                 alive = (one["label"][:, None] == some["label"][None, :]) == same_label
                 alive &= one["id"][:, None] != some["id"][None, :]
                 alive = may_score(one, some, best.floor.min(1), one["high"].max(1), alive)
                 scores, (i, j) = products(one["vector"], some["vector"], alive), np.nonzero(alive)
                 best.add(i, scores[i, j], some["id"][j])
+        for one, best in zip(strips, bests):
             anchor, window = np.divmod(best.slot, one["low"].shape[1])
             out.append(pd.DataFrame({"anchor_id": one["id"][anchor], "window": window, "id": best.id, "score": best.score.astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame({"anchor_id": [], "window": [], "id": [], "score": []})
