@@ -112,15 +112,13 @@ class Owners:
 
     def runs(self, found: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per run: whether its q-gram is shared, the first owner, and whether the q-gram has other runs."""
-        codes, shard = found.codes(), shards.shard_of(found.grams, self.bits)
-        order = np.lexsort((codes, shard))
-        shared, (owner, mixed) = shards.lookup(f"{self.folder}/runs", self.bits, codes[order], ["owner", "mixed"], shard[order])
-        which = np.argsort(order)
+        codes, which = np.unique(shards.led(found.grams, found.codes(), self.bits), return_inverse=True)
+        shared, (owner, mixed) = shards.lookup(*shards.joined(f"{self.folder}/runs", self.bits), codes, ["owner", "mixed"])
         return shared[which], owner[which], mixed[which] > 0
 
     def windows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         codes, which = np.unique(codes, return_inverse=True)
-        shared, (owner,) = shards.lookup(f"{self.folder}/windows", self.bits, codes, ["owner"])
+        shared, (owner,) = shards.lookup(*shards.joined(f"{self.folder}/windows", self.bits), codes, ["owner"])
         return shared[which], owner[which]
 
 
@@ -133,7 +131,8 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
     def tally_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in B.pieces(batches, limit=PIECE):
             found = runs(*B.flat(batch.column(1)), width)
-            yield shards.packed_batch([*shards.by_shard("run", known.bits, *extremes(found.grams, found.codes(), ids_of(batch)[found.doc]))])
+            codes = shards.led(found.grams, found.codes(), known.bits)
+            yield shards.packed_batch([*shards.by_shard("run", known.bits, *extremes(found.grams, codes, ids_of(batch)[found.doc]))])
 
     def merge_runs(group: pd.DataFrame) -> pd.DataFrame:
         grams, whole, ids = extremes(*(shards.unpacked(group, c, t) for c, t in (("keys", np.uint64), ("others", np.uint64), ("n", np.int64))))
@@ -169,6 +168,7 @@ def find_owners(rows: DataFrame, width: int) -> Owners:
                                       ("windows", tally_windows, merge_windows, ["key", "owner"])):
         written = rows.mapInArrow(tally, shards.PACKED).groupBy("shard").applyInPandas(merge, "shard long").collect()
         shards.complete(f"{known.folder}/{kind}", known.bits, {r["shard"] for r in written}, names)
+        shards.join(rows.sparkSession, {f"{known.folder}/{kind}": names}, known.bits)
     return known
 
 
