@@ -77,7 +77,7 @@ class BigramModel:
     word_mass: float  # what the discounts of pair variety leave for unseen words
 
     def table(self, name: str, keys: np.ndarray, columns: list[str]) -> list[np.ndarray]:
-        return shards.lookup(f"{self.folder}/{name}", self.bits, keys, columns)[1]
+        return shards.lookup(*shards.joined(f"{self.folder}/{name}", self.bits), keys, columns)[1]
 
     def log10(self, codes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of every token after the one before it, and its plain count."""
@@ -143,6 +143,7 @@ def train(texts: DataFrame) -> BigramModel:
     spread = [sum(r[c] for r in placed) for c in SPREAD]
     for name, written in (("words", counted), ("pairs", counted), ("large", counted), ("spread", placed)):
         shards.complete(f"{folder}/{name}", bits, {r["shard"] for r in written}, ARRAYS[name])
+    shards.join(spark, {f"{folder}/{name}": names for name, names in ARRAYS.items()}, bits)
     lower = discounts(*spread[:4])
     mass = (lower[1] * spread[0] + lower[2] * spread[1] + lower[3] * spread[4]) / totals[2] if totals[2] else 1.0
     return BigramModel(folder, bits, int(totals[0]), int(totals[1]), int(totals[2]), discounts(*totals[3:].tolist()), lower, float(mass))
