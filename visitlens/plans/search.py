@@ -12,7 +12,6 @@ import json
 import math
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +22,13 @@ CURVE_PARAMS = {"kind": "mlp", "hidden": [64, 32], "epochs": 12, "learn_rate": 3
                 "decay": 1e-4, "batch": 256}
 
 
-def prepared_xy(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, DataFrame, int]:
-    """Training and holdout (x, y) frames from a recipe fitted on the training rows; persisted."""
+def prepared_xy(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, DataFrame, int, tuple[float, float]]:
+    """Training and holdout rows, packed, from a recipe fitted on the training rows; number of inputs and label moments."""
     df = labelled_split(spark, data_dir, seed)
     train, test = df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
     recipe = recipe_stage().fit(train)
-    tr = NN.xy_frame(recipe.transform(train)).persist(StorageLevel.MEMORY_AND_DISK)
-    te = NN.xy_frame(recipe.transform(test)).persist(StorageLevel.MEMORY_AND_DISK)
-    return tr, te, len(tr.first()["x"])
+    tr, te = (NN.xy_frame(recipe.transform(part)) for part in (train, test))
+    return NN.packed_xy(tr), NN.packed_xy(te), len(tr.first()["x"]), NN.label_moments(tr)
 
 
 def _spec_cfg(params: dict, inputs: int, seed: int) -> tuple[NN.Spec, NN.TrainConfig]:
@@ -45,13 +43,9 @@ def learning_curves(spark: SparkSession, data_dir: str, params: dict | None = No
     """Per epoch: training and validation RMSE of a neural regressor; the epoch with the lowest
     validation RMSE is flagged ``best`` and carries its validation R²."""
     params = dict(CURVE_PARAMS, **(params or {}))
-    tr, te, inputs = prepared_xy(spark, data_dir, seed)
-    try:
-        spec, cfg = _spec_cfg(params, inputs, seed)
-        _w, _m, _s, history = NN.train(spec, cfg, tr, te)
-    finally:
-        tr.unpersist()
-        te.unpersist()
+    tr, te, inputs, moments = prepared_xy(spark, data_dir, seed)
+    spec, cfg = _spec_cfg(params, inputs, seed)
+    _w, _m, _s, history = NN.train(spec, cfg, tr, te, reader=NN.packed_reader, label_stats=moments)
     best = min(history, key=lambda r: (r["valid_rmse"], r["epoch"]))["epoch"]
     rows = [(r["epoch"], float(r["train_rmse"]), float(r["valid_rmse"]), float(r["valid_rsq"]), r["epoch"] == best)
             for r in history]
@@ -80,34 +74,30 @@ def pruned_search(spark: SparkSession, data_dir: str, trials: int = 8, epochs: i
     RMSE, and whether it is among the ``top`` completed trials.
     """
     rng = np.random.default_rng(seed)
-    tr, te, inputs = prepared_xy(spark, data_dir, seed)
+    tr, te, inputs, moments = prepared_xy(spark, data_dir, seed)
     completed: list[list[float]] = []
     results = []
-    try:
-        for trial in range(1, trials + 1):
-            params = sample_params(rng, epochs)
-            spec, cfg = _spec_cfg(params, inputs, seed + trial)
-            curve: list[float] = []
-            state = {"pruned": False}
-
-            def on_epoch(epoch, record, curve=curve, state=state):
-                curve.append(record["valid_rmse"])
-                if len(completed) >= startup:
-                    at = [c[epoch - 1] for c in completed if len(c) >= epoch]
-                    if at and min(curve) > float(np.median(at)):
-                        state["pruned"] = True
-                        return True
-                return False
-
-            NN.train(spec, cfg, tr, te, on_epoch=on_epoch)
-            if not state["pruned"]:
-                completed.append(curve)
-            best_epoch = int(np.argmin(curve)) + 1
-            results.append([trial, "pruned" if state["pruned"] else "complete", len(curve), float(min(curve)),
-                            best_epoch, json.dumps(params, sort_keys=True)])
-    finally:
-        tr.unpersist()
-        te.unpersist()
+    for trial in range(1, trials + 1):
+        params = sample_params(rng, epochs)
+        spec, cfg = _spec_cfg(params, inputs, seed + trial)
+        curve: list[float] = []
+        state = {"pruned": False}
+
+        def on_epoch(epoch, record, curve=curve, state=state):
+            curve.append(record["valid_rmse"])
+            if len(completed) >= startup:
+                at = [c[epoch - 1] for c in completed if len(c) >= epoch]
+                if at and min(curve) > float(np.median(at)):
+                    state["pruned"] = True
+                    return True
+            return False
+
+        NN.train(spec, cfg, tr, te, on_epoch=on_epoch, reader=NN.packed_reader, label_stats=moments)
+        if not state["pruned"]:
+            completed.append(curve)
+        best_epoch = int(np.argmin(curve)) + 1
+        results.append([trial, "pruned" if state["pruned"] else "complete", len(curve), float(min(curve)),
+                        best_epoch, json.dumps(params, sort_keys=True)])
     order = sorted(range(len(results)), key=lambda i: (results[i][3], results[i][0]))
     done = [i for i in order if results[i][1] == "complete"][:top]
     rows = [tuple(r) + (order.index(i) + 1, i in done) for i, r in enumerate(results)]
