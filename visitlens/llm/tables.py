@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.session import ensure_checkpoint_dir
+from visitlens.session import shared_path, staged
+
+__all__ = ["read", "shared_path", "small_or_shuffled", "staged"]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,22 +15,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def shared_path(spark: SparkSession, label: str) -> str:
-    """A new path under the shared checkpoint folder; nothing exists there yet."""
-    return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to shared storage and return a DataFrame reading it back.
-
-    The written table cuts the lineage: steps that pass over it again, and tasks
-    that restart after a lost executor, read files instead of recomputing.
-    """
-    path = shared_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_or_shuffled(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is.
 
