@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from visitlens.plans import common as CO
 from visitlens.plans import enrich as EN
 from visitlens.plans import features as FE
 from visitlens.plans import occupancy as OC
@@ -45,3 +46,9 @@ def test_occupancy_reads_visits_at_most_twice(spark, small_dir):
 def test_weather_dimension_is_broadcast(spark, small_dir):
     plan = _plan(EN.enrich_with_weather(spark, small_dir))
     assert "BroadcastExchange" in plan and "SortMergeJoin" not in plan
+
+
+def test_text_of_dates_and_times_is_matched_once(spark, small_dir):
+    """Three date layouts and two times: filters and later steps read what was parsed, not the text."""
+    visits = CO.duration_visits(spark, small_dir).where("in_date is not null").selectExpr("visit_id", "in_date", "in_sec", "duration")
+    assert visits._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 5
