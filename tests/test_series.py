@@ -132,3 +132,14 @@ def test_stationarity_statistic_of_a_shifted_series(spark):
     a, b = [SE.dickey_fuller(spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(s)], "t long, x double")).first()
             for s in (x, x * 1e-3 + 1e5)]
     assert a["statistic"] == pytest.approx(b["statistic"], rel=1e-4)
+
+
+def test_lagged_sums_run_once_per_block_and_skip_missing_values(spark):
+    x = [3.0, None, 5.0, 1.0, 4.0, None, 2.0]
+    series = spark.createDataFrame([(i + 1, v) for i, v in enumerate(x)], "t long, x double")
+    d = np.array([0.0 if v is None else v - 3.0 for v in x])
+    sums = SR.lag_cross_sums(series, "x", 3, block_rows=3)
+    row = sums.first()
+    assert (row["n"], row["mean"]) == (5, 3.0)
+    assert [row[f"c_{k}"] for k in range(4)] == pytest.approx([float(d[k:] @ d[:len(d) - k]) for k in range(4)])
+    assert "Window" not in sums._jdf.queryExecution().optimizedPlan().toString()  # a column for every lag of every row
