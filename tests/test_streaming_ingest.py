@@ -118,3 +118,15 @@ def test_table_as_file_or_folder_gives_the_same_counts(spark, small_dir, tmp_pat
     rows = [sorted(map(tuple, SC.live_hourly_checkins(spark, folder, str(tmp_path / out)).collect()))
             for folder, out in ((small_dir, "a"), (str(tmp_path), "b"))]
     assert rows[0] == rows[1] and rows[0]
+
+
+def test_small_files_share_a_trigger(spark, tmp_path):
+    """Made-up visits in five files: one snapshot is published; with a byte for each trigger, one for each file."""
+    rows = [_visit(i % 17, "3/1/2019", f"{8 + i % 17 % 3}:15:00") for i in range(25)]
+    for i in range(5):
+        _write(rows[i::5], str(tmp_path / "src" / f"visits-{i}.parquet"))
+    for name, size, snapshots in (("a", {}, 1), ("b", {"bytes_per_trigger": 1}, 5)):
+        out = tmp_path / name
+        got = SC.run_hourly_checkins(spark, str(tmp_path / "src"), str(out), str(tmp_path / f"ckpt-{name}"), "*.parquet", **size)
+        assert {(r[0], r[1]): r[2] for r in got.collect()} == _expected(rows)
+        assert len(list(out.glob("_COMMITTED-*"))) == snapshots
