@@ -25,6 +25,7 @@ from visitlens.llm.pieces import SPACE, PieceTable, default_model, read_pieces
 from visitlens.llm.tables import read, staged
 
 WORDS = 100_000  # dictionary words in one shard
+FOLDED = 30_000  # distinct words that a task encodes; their lattices take some hundred times the space of the words
 LONG = 200  # characters from which on a word's lattice isn't spelled out in rows
 UNKNOWN_PENALTY = 10.0  # how much worse than the worst piece a character without one scores
 
@@ -40,9 +41,10 @@ def text_words(text: Column) -> Column:
 
 
 def distinct_words(texts: DataFrame, text: Column) -> DataFrame:
-    """(``code``, ``word``) for every distinct word of the texts."""
+    """(``code``, ``word``) for every distinct word of the texts, about ``FOLDED`` of them in a partition at most."""
     words = texts.select(F.explode(text_words(text)).alias("word"))
-    return words.groupBy(F.xxhash64("word").alias("code"), "word").agg(F.count("*").alias("n")).select("code", "word")
+    found = staged(words.groupBy(F.xxhash64("word").alias("code"), "word").agg(F.count("*").alias("n")).select("code", "word"), "words")
+    return found.repartition(max(texts.sparkSession.sparkContext.defaultParallelism, -(-found.count() // FOLDED)), "code", "word")
 
 
 def lattice(words: DataFrame, table: PieceTable, singles: bool) -> DataFrame:
