@@ -40,6 +40,30 @@ def test_backward_matches_finite_differences(kind, act):
         assert math.isclose(num, grad[i], rel_tol=1e-4, abs_tol=1e-7), (i, num, grad[i])
 
 
+class Counted(np.ndarray):
+    """An array whose results count how many exponentials and powers were worked out."""
+
+    spent = 0
+
+    def __array_ufunc__(self, ufunc, method, *inputs, out=None, **kwargs):
+        plain = lambda arrays: tuple(a.view(np.ndarray) if isinstance(a, Counted) else a for a in arrays)
+        result = getattr(ufunc, method)(*plain(inputs), **kwargs, **({"out": plain(out)} if out else {}))
+        if ufunc in (np.exp, np.tanh, np.power, np.logaddexp):
+            Counted.spent += result.size
+        return result.view(Counted) if isinstance(result, np.ndarray) else result
+
+
+@pytest.mark.parametrize("kind,most", [("encoder", 4)])
+def test_a_training_step_works_out_each_exponential_once(monkeypatch, kind, most):
+    monkeypatch.setattr(Counted, "spent", 0)
+    steps = 1 if kind == "encoder" else 10
+    spec = NN.Spec(kind, 5, [8], layers=1, activation="gelu", steps=steps)
+    p = spec.unflatten(spec.init(1).view(Counted))
+    pred, cache = NN.forward(spec, p, np.random.default_rng(0).normal(size=(20, 5 * steps)).view(Counted))
+    NN.backward(spec, p, cache, np.asarray(pred))
+    assert 0 < Counted.spent <= most * 20 * steps * 8
+
+
 def _planted(spark, n=3000, seed=1):
     rng = np.random.default_rng(seed)
     x1, x2, x3 = rng.uniform(0, 1, n), rng.uniform(0, 1, n), rng.integers(0, 2, n)
