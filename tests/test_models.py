@@ -53,7 +53,7 @@ class Counted(np.ndarray):
         return result.view(Counted) if isinstance(result, np.ndarray) else result
 
 
-@pytest.mark.parametrize("kind,most", [("encoder", 4)])
+@pytest.mark.parametrize("kind,most", [("sequence", 2), ("encoder", 4)])
 def test_a_training_step_works_out_each_exponential_once(monkeypatch, kind, most):
     monkeypatch.setattr(Counted, "spent", 0)
     steps = 1 if kind == "encoder" else 10
@@ -64,6 +64,21 @@ def test_a_training_step_works_out_each_exponential_once(monkeypatch, kind, most
     assert 0 < Counted.spent <= most * 20 * steps * 8
 
 
+@pytest.mark.parametrize("kind", ["sequence"])
+def test_gates_that_underflow_still_give_a_state(kind):
+    spec = NN.Spec(kind, 1, [2], layers=1, steps=3)
+    p = {name: np.full(shape, 900.0 if name == "Wf0" else 800.0) for name, shape in spec.shapes.items()}
+    X = np.array([[-1.0, -1.0, -2.0], [1e9, -1e9, 1e9], [0.0, 0.0, 0.0]])
+    for name in p:
+        if name.startswith("b"):
+            p[name][:] = 0
+    with np.errstate(over="raise", invalid="raise"):
+        pred, cache = NN.forward(spec, p, X)
+        grads = NN.backward(spec, p, cache, np.ones(3))
+    assert np.isfinite(pred).all() and all(np.isfinite(g).all() for g in grads.values())
+    assert np.allclose(pred, NN.predicted(spec, p, X))
+
+
 def _planted(spark, n=3000, seed=1):
     rng = np.random.default_rng(seed)
     x1, x2, x3 = rng.uniform(0, 1, n), rng.uniform(0, 1, n), rng.integers(0, 2, n)
