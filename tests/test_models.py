@@ -53,7 +53,7 @@ class Counted(np.ndarray):
         return result.view(Counted) if isinstance(result, np.ndarray) else result
 
 
-@pytest.mark.parametrize("kind,most", [("sequence", 2), ("encoder", 4)])
+@pytest.mark.parametrize("kind,most", [("sequence", 2), ("min_lstm", 3), ("encoder", 4)])
 def test_a_training_step_works_out_each_exponential_once(monkeypatch, kind, most):
     monkeypatch.setattr(Counted, "spent", 0)
     steps = 1 if kind == "encoder" else 10
@@ -64,7 +64,7 @@ def test_a_training_step_works_out_each_exponential_once(monkeypatch, kind, most
     assert 0 < Counted.spent <= most * 20 * steps * 8
 
 
-@pytest.mark.parametrize("kind", ["sequence"])
+@pytest.mark.parametrize("kind", ["sequence", "min_lstm"])
 def test_gates_that_underflow_still_give_a_state(kind):
     spec = NN.Spec(kind, 1, [2], layers=1, steps=3)
     p = {name: np.full(shape, 900.0 if name == "Wf0" else 800.0) for name, shape in spec.shapes.items()}
