@@ -52,3 +52,13 @@ def test_text_of_dates_and_times_is_matched_once(spark, small_dir):
     """Three date layouts and two times: filters and later steps read what was parsed, not the text."""
     visits = CO.duration_visits(spark, small_dir).where("in_date is not null").selectExpr("visit_id", "in_date", "in_sec", "duration")
     assert visits._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 5
+
+
+def test_course_load_counts_visits_before_it_copies_rows(spark):
+    from visitlens.operators.features import course_load_stats
+    visits = spark.range(100).selectExpr("'a' AS student_id", "'Fall 2020' AS semester", "nullif(id % 3, 2) AS course_number",
+                                         "IF(id < 25, 4000.0D, IF(id < 50, 3000.0D, NULL)) AS course_code_by_thousands")
+    load = course_load_stats(visits)
+    plan = load._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Expand", 1)[1]
+    assert [tuple(r) for r in load.collect()] == [("a", "Fall 2020", 3, 3, 0.25)]
